@@ -19,7 +19,8 @@ def zero_pad(number: ColumnOrName, width: int) -> Column:
     ``format_string`` is used rather than ``lpad``, which would cut a longer
     value (``lpad('123', 2, '0')`` is ``12``) and make labels collide.
     """
-    return F.format_string(f"%0{int(width)}d", col(number).cast("bigint"))
+    n = col(number).cast("bigint")
+    return F.when(n.isNotNull(), F.format_string(f"%0{int(width)}d", n))
 
 
 def zero_padded_label(prefix: str, number: ColumnOrName, width: int) -> Column:

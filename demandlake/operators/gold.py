@@ -136,12 +136,15 @@ def demand_report(
     plants: str | Iterable[str] | None = DEFAULT_PLANTS,
     order_types: str | Iterable[str] | None = DEFAULT_ORDER_TYPES,
     run_ts: dt.datetime | str | None = None,
+    keep_ratios: bool = False,
 ) -> DataFrame:
     """The demand report: one row per scoped active order item and unit-ratio match.
 
     Quantities are in whole base units, prices are the moving average,
     organisation comes from the material master's profit centre, ``KEY`` names
-    the forecast series and ``sk_demand`` identifies the order line.
+    the forecast series and ``sk_demand`` identifies the order line.  With
+    ``keep_ratios`` the matched ``numerator`` and ``denominator`` follow, for
+    audits of the conversion.
     """
     processed_at = iso_text(run_ts or dt.datetime.now(dt.timezone.utc))
     enriched = require_org_structure(attach_master_data(scope_orders(silver.orders, plants, order_types), silver))
@@ -152,4 +155,5 @@ def demand_report(
         "KEY": business_key("segment_profit_center", "plant", "material_number"),
         PROCESSED_AT: F.lit(processed_at),
     }
-    return converted.select(*[derived.get(c, F.col(c)).alias(c) for c in REPORT_COLUMNS])
+    columns = REPORT_COLUMNS + (("numerator", "denominator") if keep_ratios else ())
+    return converted.select(*[derived.get(c, F.col(c)).alias(c) for c in columns])
