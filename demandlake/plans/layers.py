@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.contracts import VBAK
+from demandlake.contracts import INGESTED_AT, SOURCE_FILE, VBAK, VBAP
 from demandlake.functions.formatting import digits_as_integer, erp_date_text, zero_pad
 from demandlake.functions.keys import business_key as business_key_expr
 from demandlake.functions.parsing import parse_decimal as parse_decimal_expr
@@ -19,6 +19,7 @@ from demandlake.functions.parsing import parse_erp_date as parse_erp_date_expr
 from demandlake.operators import conform, gold, quality
 from demandlake.operators.dedupe import dedupe_by_key as dedupe_rows
 from demandlake.operators.projection import contract_projection as project_contract
+from demandlake.operators.projection import stamp_lineage as stamp_rows
 from demandlake.plans.context import raw_tables, report, scoped_orders, silver_tables, warehouse
 from demandlake.plans.params import RunParameters, resolve
 
@@ -66,6 +67,13 @@ def contract_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     return project_contract(raw_tables(spark, source_dir)["vbak"], VBAK)
 
 
+def stamp_lineage(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
+    """Order items with their declared columns, the run's ingest time and each row's source file name."""
+    p = resolve(spark, params)
+    stamped = stamp_rows(raw_tables(spark, source_dir)["vbap"], p.run_ts.isoformat(timespec="seconds"))
+    return project_contract(stamped, VBAP, keep=(INGESTED_AT, SOURCE_FILE))
+
+
 def dedupe_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """One material-master row per material, by a total order of the declared columns."""
     mara = raw_tables(spark, source_dir)["mara"]
