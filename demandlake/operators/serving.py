@@ -126,3 +126,19 @@ def report_summary(report: DataFrame) -> DataFrame:
         F.min("delivery_date").alias("min_delivery_date"),
         F.max("delivery_date").alias("max_delivery_date"),
     )
+
+
+def snapshot_page(store, plant: str | None = None, order_type: str | None = None, key: str | None = None,
+                  page: int = 1, page_size: int = DEFAULT_PAGE_SIZE, version: str | None = None
+                  ) -> tuple[str, DataFrame]:
+    """A page and its total from one committed version of ``gold.demand_rpt`` in a table store.
+
+    The version is resolved once; a refresh that commits a newer version
+    meanwhile does not change what this page and total read.  Returns the
+    version and the page.
+    """
+    version = version or store.current_version("gold", "demand_rpt")
+    if version is None:
+        raise LookupError("no committed demand report")
+    rows = store.read("gold", "demand_rpt", version)
+    return version, report_page(rows, plant, order_type, key, page, page_size)
