@@ -27,7 +27,7 @@ def version_order() -> list[Column]:
 
 def latest_versions(items: DataFrame) -> DataFrame:
     """One row per item: its latest version."""
-    return first_per_key(items.select(*ITEM_COLUMNS), ITEM_KEY, version_order())
+    return first_per_key(items.select(*ITEM_COLUMNS), ITEM_KEY, version_order()).select(*ITEM_COLUMNS)
 
 
 def merge_item_versions(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -44,4 +44,4 @@ def merge_item_versions(current: DataFrame | None, batch: DataFrame) -> DataFram
     touched = incoming.select(*ITEM_KEY).distinct()
     untouched = current.join(touched, ITEM_KEY, "left_anti")
     contenders = current.join(touched, ITEM_KEY, "left_semi").unionByName(incoming)
-    return untouched.unionByName(latest_versions(contenders))
+    return untouched.unionByName(latest_versions(contenders)).select(*ITEM_COLUMNS)
