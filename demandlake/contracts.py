@@ -17,12 +17,19 @@ class TableContract:
     name: str
     columns: tuple[str, ...]
     keys: tuple[str, ...]
+    # Further columns the source system delivers with the extract (not declared, not landed).
+    extras: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
         """All declared columns as nullable text, in declared order."""
         return StructType([StructField(c, StringType(), True) for c in self.columns])
 
+    @property
+    def extract_schema(self) -> StructType:
+        """Declared and delivered extra columns as nullable text: the layout of a raw extract."""
+        return StructType([StructField(c, StringType(), True) for c in self.columns + self.extras])
+
     @property
     def file_name(self) -> str:
         """Name of the CSV extract for this table, as the source system writes it."""
@@ -34,6 +41,7 @@ VBAK = TableContract(
     "vbak",
     ("MANDT", "VBELN", "ERDAT", "AUART", "VKORG", "VTWEG", "SPART", "NETWR", "WAERK", "KUNNR", "BSTNK"),
     ("VBELN",),
+    ("TELF1", "BNAME", "ERNAM", "AEDAT"),
 )
 VBEP = TableContract(
     "vbep",
@@ -45,17 +53,21 @@ VBAP = TableContract(
     ("MANDT", "VBELN", "POSNR", "MATNR", "WERKS", "PSTYV", "ABGRU", "KWMENG", "VRKME", "MEINS",
      "NETPR", "NETWR", "WAERK", "PRCTR", "ARKTX", "EKGRP"),
     ("VBELN", "POSNR"),
+    ("AEDAT",),
 )
 MARC = TableContract("marc", ("MANDT", "MATNR", "WERKS", "DISPO", "PRCTR", "EKGRP", "DISMM"), ("MATNR", "WERKS"))
-MARA = TableContract("mara", ("MANDT", "MATNR", "MEINS", "MATKL", "MTART", "SPART"), ("MATNR",))
-MAKT = TableContract("makt", ("MANDT", "MATNR", "SPRAS", "MAKTX"), ("MATNR", "SPRAS"))
+MARA = TableContract("mara", ("MANDT", "MATNR", "MEINS", "MATKL", "MTART", "SPART"), ("MATNR",), ("ERNAM", "AENAM"))
+MAKT = TableContract("makt", ("MANDT", "MATNR", "SPRAS", "MAKTX"), ("MATNR", "SPRAS"), ("MAKTG",))
 MBEW = TableContract("mbew", ("MANDT", "MATNR", "BWKEY", "VERPR", "STPRS", "BKLAS", "VPRSV"), ("MATNR", "BWKEY"))
 MVKE = TableContract(
     "mvke", ("MANDT", "MATNR", "VKORG", "VTWEG", "DWERK", "VRKME", "MVGR2"), ("MATNR", "VKORG", "VTWEG")
 )
 MARM = TableContract("marm", ("MANDT", "MATNR", "MEINH", "UMREZ", "UMREN"), ("MATNR", "MEINH"))
 CEPC = TableContract(
-    "cepc", ("MANDT", "PRCTR", "DATBI", "KOKRS", "DATAB", "ABTEI", "NPRCTR", "SPRAS"), ("PRCTR", "DATBI", "KOKRS")
+    "cepc",
+    ("MANDT", "PRCTR", "DATBI", "KOKRS", "DATAB", "ABTEI", "NPRCTR", "SPRAS"),
+    ("PRCTR", "DATBI", "KOKRS"),
+    ("VERAK", "VERAK_USER", "NAME1", "NAME2", "NAME3", "NAME4", "USNAM"),
 )
 
 # Landing order of the daily refresh.

@@ -6,14 +6,22 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandlake.contracts import CONTRACTS
+
 
 def raw_table_path(source_dir: str, table: str) -> str:
     return os.path.join(source_dir, f"{table.lower()}.parquet")
 
 
 def read_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """One raw table, every column text, as extracted (repeated rows kept)."""
-    return spark.read.parquet(raw_table_path(source_dir, table))
+    """One raw table, every column text, as extracted (repeated rows kept).
+
+    Known tables are read with their extract layout, so no schema inference
+    pass over the files is needed; columns are bound by name.
+    """
+    layout = CONTRACTS.get(table.lower())
+    reader = spark.read if layout is None else spark.read.schema(layout.extract_schema)
+    return reader.parquet(raw_table_path(source_dir, table))
 
 
 class RawTables:
