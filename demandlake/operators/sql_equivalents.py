@@ -229,3 +229,318 @@ REPORT_SUMMARY_SQL = with_ctes(
 REPORT_COUNT_SQL = with_ctes(
     GOLD_CTES, "SELECT count(*)::BIGINT AS total FROM report WHERE plant = 'PLNT-01' AND order_type = 'ORD-TYPE-A'"
 )
+
+
+# Parsing, formatting and storage ---------------------------------------------------------------------
+
+PARSE_ERP_DATE_SQL = f"SELECT EDATU AS raw, {erp_date('EDATU')} AS parsed, count(*)::BIGINT AS rows FROM vbep GROUP BY EDATU"
+PARSE_DECIMAL_SQL = (
+    f"SELECT KWMENG AS raw, {plain_decimal('KWMENG', 3)} AS parsed, count(*)::BIGINT AS rows FROM vbap GROUP BY KWMENG"
+)
+FORMAT_ERP_VALUES_SQL = f"""
+SELECT VBELN AS order_number, POSNR AS order_item, strftime(d, '%Y%m%d') AS edatu,
+       CASE WHEN regexp_full_match(POSNR, '[0-9]+') THEN printf('%06d', TRY_CAST(POSNR AS BIGINT)) END AS posnr
+FROM (SELECT *, {erp_date('EDATU')} AS d FROM vbep WHERE ETENR = '0001') WHERE d IS NOT NULL"""
+DEDUPE_BY_KEY_SQL = """
+SELECT MANDT, MATNR, MEINS, MATKL, MTART, SPART FROM (
+  SELECT *, row_number() OVER (PARTITION BY MATNR ORDER BY MANDT NULLS LAST, MEINS NULLS LAST, MATKL NULLS LAST,
+                               MTART NULLS LAST, SPART NULLS LAST) AS rn
+  FROM mara) WHERE rn = 1"""
+VBAK_DECLARED = "MANDT, VBELN, ERDAT, AUART, VKORG, VTWEG, SPART, NETWR, WAERK, KUNNR, BSTNK"
+CONTRACT_PROJECTION_SQL = f"SELECT {VBAK_DECLARED} FROM vbak"
+OVERWRITE_TABLE_SQL = CONTRACT_PROJECTION_SQL
+APPEND_TABLE_SQL = (
+    f"SELECT {VBAK_DECLARED}, CASE WHEN coalesce(starts_with(ERDAT, '2023'), false) THEN NULL ELSE AEDAT END AS AEDAT "
+    "FROM vbak"
+)
+CSV_EXPORT_SQL = (
+    "SELECT coalesce(MANDT, '') AS MANDT, coalesce(MATNR, '') AS MATNR, coalesce(SPRAS, '') AS SPRAS, "
+    "coalesce(MAKTX, '') AS MAKTX, coalesce(MAKTG, '') AS MAKTG FROM makt"
+)
+STAMP_LINEAGE_SQL = (
+    "SELECT MANDT, VBELN, POSNR, MATNR, WERKS, PSTYV, ABGRU, KWMENG, VRKME, MEINS, NETPR, NETWR, WAERK, PRCTR, ARKTX, "
+    f"EKGRP, {RUN_TS} AS _ingested_at, 'vbap.parquet' AS _source_file FROM vbap"
+)
+
+
+# Quality checks ----------------------------------------------------------------------------------------
+
+# Declared keys of the raw tables, for the key checks.
+RAW_KEYS = {
+    "vbak": ("VBELN",), "vbep": ("VBELN", "POSNR", "ETENR"), "vbap": ("VBELN", "POSNR"), "marc": ("MATNR", "WERKS"),
+    "mara": ("MATNR",), "makt": ("MATNR", "SPRAS"), "mbew": ("MATNR", "BWKEY"), "mvke": ("MATNR", "VKORG", "VTWEG"),
+    "marm": ("MATNR", "MEINH"), "cepc": ("PRCTR", "DATBI", "KOKRS"),
+}
+
+
+def check_row(table: str, check: str, count_sql: str, source: str) -> str:
+    return (
+        f"SELECT '{table}' AS \"table\", '{check}' AS \"check\", CASE WHEN n = 0 THEN 'PASS' ELSE 'WARN' END AS status, "
+        f"n AS fail_count FROM (SELECT ({count_sql})::BIGINT AS n FROM {source})"
+    )
+
+
+def missing(c: str, allow_empty: bool = False) -> str:
+    return f"count(*) FILTER (WHERE {c} IS NULL)" if allow_empty else f"count(*) FILTER (WHERE {c} IS NULL OR {c} = '')"
+
+
+def surplus(*keys: str) -> str:
+    return f"count(*) - count(DISTINCT row({', '.join(keys)}))"
+
+
+def failing(predicate: str) -> str:
+    return f"count(*) FILTER (WHERE NOT ({predicate}))"
+
+
+def union(rows: list[str]) -> str:
+    return "\nUNION ALL\n".join(rows)
+
+
+BRONZE_ROWS = [
+    check_row(f"bronze.{t}", f"not_null:{k}", missing(k), t) for t, keys in RAW_KEYS.items() for k in keys
+] + [check_row(f"bronze.{t}", f"unique:{','.join(keys)}", surplus(*keys), t) for t, keys in RAW_KEYS.items()]
+ORDER_RULES = [
+    check_row("silver.orders", "positive:order_qty", failing("order_qty > 0"), "orders"),
+    check_row("silver.orders", "positive:net_price", failing("net_price >= 0"), "orders"),
+    check_row("silver.orders", "valid_delivery_date", failing("delivery_date >= DATE '2015-01-01'"), "orders"),
+]
+SILVER_ROWS = [
+    check_row("silver.orders", f"not_null:{c}", missing(c), "orders") for c in ("order_number", "material_number", "plant")
+] + ORDER_RULES + [
+    check_row("silver.materials", "not_null:material_number", missing("material_number"), "materials"),
+    check_row("silver.materials", "not_null:plant", missing("plant"), "materials"),
+    check_row("silver.materials", "unique:material_number,plant", surplus("material_number", "plant"), "materials"),
+    check_row("silver.valuation", "not_null:material_number", missing("material_number"), "valuation"),
+    check_row("silver.valuation", "not_null:plant", missing("plant"), "valuation"),
+    check_row("silver.profit_centers", "not_null:profit_center", missing("profit_center"), "profit_centers"),
+    check_row("silver.profit_centers", "not_null:segment_profit_center", missing("segment_profit_center"),
+              "profit_centers"),
+]
+GOLD_ROWS = [
+    check_row("gold.demand_rpt", "not_null:sk_demand", missing("sk_demand", allow_empty=True), "report"),
+    check_row("gold.demand_rpt", "unique:sk_demand", surplus("sk_demand"), "report"),
+    check_row("gold.demand_rpt", "not_null:KEY", missing('"KEY"'), "report"),
+    check_row("gold.demand_rpt", "not_null:material_number", missing("material_number"), "report"),
+    check_row("gold.demand_rpt", "not_null:plant", missing("plant"), "report"),
+    check_row("gold.demand_rpt", "not_null:segment_profit_center", missing("segment_profit_center", allow_empty=True),
+              "report"),
+    check_row("gold.demand_rpt", "positive:quantity_base_uom", failing("quantity_base_uom > 0"), "report"),
+    check_row("gold.demand_rpt", "valid_delivery_date", failing("delivery_date >= DATE '2015-01-01'"), "report"),
+]
+
+DQ_NOT_NULL_SQL = union([check_row("bronze.vbap", f"not_null:{c}", missing(c), "vbap")
+                         for c in ("VBELN", "POSNR", "MATNR", "WERKS")])
+DQ_UNIQUE_SQL = union([check_row(f"bronze.{t}", f"unique:{','.join(k)}", surplus(*k), t) for t, k in RAW_KEYS.items()])
+DQ_CHECK_SQL = with_ctes(SILVER_CTES, union(ORDER_RULES))
+DQ_POSITIVE_SQL = with_ctes(GOLD_CTES, union(ORDER_RULES[:2] + [GOLD_ROWS[6]]))
+DQ_DATE_FLOOR_SQL = with_ctes(GOLD_CTES, union([ORDER_RULES[2], GOLD_ROWS[7]]))
+DQ_BRONZE_SUITE_SQL = union(BRONZE_ROWS)
+DQ_SILVER_SUITE_SQL = with_ctes(SILVER_CTES, union(SILVER_ROWS))
+DQ_GOLD_SUITE_SQL = with_ctes(GOLD_CTES, union(GOLD_ROWS))
+ALL_SUITES = f"suites AS ({union(BRONZE_ROWS + SILVER_ROWS + GOLD_ROWS)})"
+DQ_SUMMARY_SQL = with_ctes(
+    GOLD_CTES + [ALL_SUITES],
+    "SELECT r.run_id, count(*)::BIGINT AS checks, count(*) FILTER (WHERE status = 'PASS')::BIGINT AS pass_count, "
+    "count(*) FILTER (WHERE status = 'WARN')::BIGINT AS warn_count "
+    "FROM (VALUES ('20250630T060000Z'), ('20250701T060000Z')) r(run_id), suites GROUP BY r.run_id",
+)
+DQ_TREND_ACROSS_RUNS_SQL = with_ctes(
+    GOLD_CTES + [ALL_SUITES],
+    'SELECT "table", "check", fail_count AS previous, fail_count AS latest, 0::BIGINT AS change, status FROM suites',
+)
+
+
+def _count(label: str, source: str) -> str:
+    return f"SELECT '{label}' AS \"table\", count(*)::BIGINT AS row_count FROM {source}"
+
+
+TABLE_ROW_COUNTS_SQL = with_ctes(GOLD_CTES, union(
+    [_count(t, t) for t in RAW_KEYS]
+    + [_count(f"silver.{t}", s) for t, s in (("orders", "orders"), ("materials", "materials"),
+                                              ("valuation", "valuation"), ("uom_conversion", "uom"),
+                                              ("profit_centers", "profit_centers"))]
+    + [_count("gold.scoped_orders", "scoped"), _count("gold.demand_rpt", "report")]
+))
+SILVER_REFRESH_SQL = with_ctes(SILVER_CTES, union(
+    [_count(f"silver.{t}", s) for t, s in (("orders", "orders"), ("materials", "materials"),
+                                           ("valuation", "valuation"), ("uom_conversion", "uom"),
+                                           ("profit_centers", "profit_centers"))]
+))
+GOLD_REFRESH_SQL = REPORT_SUMMARY_SQL
+
+
+# Report aggregates and audits ------------------------------------------------------------------------
+
+OUTCOMES = f"""outcomes AS (
+  SELECT *, CASE WHEN sales_uom_vbap = base_uom THEN 'same_unit'
+                 WHEN {CONVERTED_QTY.replace('e.', '').replace('u.', '')} IS NOT NULL THEN 'ratio_found'
+                 ELSE 'no_ratio' END AS outcome
+  FROM converted WHERE segment_profit_center IS NOT NULL AND department IS NOT NULL)"""
+DEMAND_BY_KEY_MONTH_SQL = with_ctes(GOLD_CTES, """
+SELECT "KEY", date_trunc('month', delivery_date)::DATE AS month, count(*)::BIGINT AS rows,
+       sum(quantity_base_uom)::BIGINT AS quantity_base_uom, sum(order_qty)::DECIMAL(28,3) AS order_qty,
+       count(DISTINCT order_number)::BIGINT AS orders
+FROM report GROUP BY "KEY", date_trunc('month', delivery_date)::DATE""")
+DEMAND_BY_PLANT_ORDER_TYPE_SQL = with_ctes(GOLD_CTES, """
+SELECT plant, order_type, count(*)::BIGINT AS rows, count(DISTINCT order_number)::BIGINT AS orders,
+       sum(quantity_base_uom)::BIGINT AS quantity_base_uom,
+       sum(unit_price * quantity_base_uom) FILTER (WHERE unit_price IS NOT NULL AND quantity_base_uom IS NOT NULL)
+         ::DECIMAL(38,4) AS value,
+       count(unit_price)::BIGINT AS priced_rows
+FROM report GROUP BY plant, order_type""")
+TOP_MATERIALS_PER_PLANT_SQL = with_ctes(GOLD_CTES, """
+SELECT plant, rank::INTEGER AS rank, material_number, total FROM (
+  SELECT plant, material_number, total,
+         row_number() OVER (PARTITION BY plant ORDER BY total DESC NULLS LAST, material_number ASC NULLS LAST) AS rank
+  FROM (SELECT plant, material_number, sum(quantity_base_uom)::BIGINT AS total FROM report GROUP BY plant, material_number))
+WHERE rank <= 10""")
+CONVERSION_OUTCOME_COUNTS_SQL = with_ctes(GOLD_CTES + [OUTCOMES], """
+SELECT o.outcome, (SELECT count(*) FROM outcomes WHERE outcome = o.outcome)::BIGINT AS row_count
+FROM (VALUES ('same_unit'), ('ratio_found'), ('no_ratio')) o(outcome)
+UNION ALL SELECT 'no_price', count(*) FILTER (WHERE unit_price IS NULL)::BIGINT FROM outcomes""")
+UNIT_CONVERSION_GAPS_SQL = with_ctes(GOLD_CTES + [OUTCOMES], """
+SELECT material_number, sales_uom_vbap AS sales_uom, base_uom, count(*)::BIGINT AS rows,
+       sum(order_qty)::DECIMAL(28,3) AS order_qty
+FROM outcomes WHERE outcome = 'no_ratio' GROUP BY material_number, sales_uom_vbap, base_uom""")
+KEY_COLLISION_REPORT_SQL = with_ctes(GOLD_CTES, """
+SELECT "KEY", count(DISTINCT row(coalesce(segment_profit_center, ''), plant, material_number))::BIGINT AS triples,
+       count(*)::BIGINT AS rows
+FROM report GROUP BY "KEY" HAVING count(DISTINCT row(coalesce(segment_profit_center, ''), plant, material_number)) >= 2""")
+
+# Declared columns of the raw tables, for the duplicate audit.
+RAW_DECLARED = {
+    "vbak": VBAK_DECLARED, "vbep": "MANDT, VBELN, POSNR, ETENR, EDATU, WMENG, BMENG, VRKME, MEINS",
+    "vbap": "MANDT, VBELN, POSNR, MATNR, WERKS, PSTYV, ABGRU, KWMENG, VRKME, MEINS, NETPR, NETWR, WAERK, PRCTR, ARKTX, "
+            "EKGRP",
+    "marc": "MANDT, MATNR, WERKS, DISPO, PRCTR, EKGRP, DISMM", "mara": "MANDT, MATNR, MEINS, MATKL, MTART, SPART",
+    "makt": "MANDT, MATNR, SPRAS, MAKTX", "mbew": "MANDT, MATNR, BWKEY, VERPR, STPRS, BKLAS, VPRSV",
+    "mvke": "MANDT, MATNR, VKORG, VTWEG, DWERK, VRKME, MVGR2", "marm": "MANDT, MATNR, MEINH, UMREZ, UMREN",
+    "cepc": "MANDT, PRCTR, DATBI, KOKRS, DATAB, ABTEI, NPRCTR, SPRAS",
+}
+DUPLICATE_KEYS_REPORT_SQL = union([
+    f"SELECT '{t}' AS \"table\", concat_ws('|', {', '.join(f'coalesce({k}, {chr(39)}{chr(39)})' for k in keys)}) "
+    f"AS key_value, count(*)::BIGINT AS copies, count(DISTINCT row({RAW_DECLARED[t]}))::BIGINT AS versions "
+    f"FROM {t} GROUP BY {', '.join(keys)} HAVING count(*) > 1"
+    for t, keys in RAW_KEYS.items()
+])
+ORPHAN_ORDER_ITEMS_SQL = """
+WITH items AS (
+  SELECT DISTINCT VBELN, POSNR, MATNR, WERKS FROM vbap
+  WHERE (ABGRU IS NULL OR ABGRU = '') AND PSTYV IS NOT NULL AND PSTYV <> 'YOPR')
+SELECT VBELN AS order_number, POSNR AS order_item, 'no_header' AS reason FROM items i
+  WHERE NOT EXISTS (SELECT 1 FROM vbak h WHERE h.VBELN = i.VBELN)
+UNION
+SELECT VBELN, POSNR, 'no_schedule_line' FROM items i
+  WHERE NOT EXISTS (SELECT 1 FROM vbep l WHERE l.VBELN = i.VBELN AND l.POSNR = i.POSNR AND l.ETENR = '0001')
+UNION
+SELECT VBELN, POSNR, 'no_material_plant' FROM items i
+  WHERE NOT EXISTS (SELECT 1 FROM marc m WHERE m.MATNR = i.MATNR AND m.WERKS = i.WERKS)"""
+PROFIT_CENTER_VALIDITY_CONFLICTS_SQL = f"""
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY PRCTR ORDER BY f, t, NPRCTR NULLS FIRST, KOKRS NULLS FIRST,
+                               ABTEI NULLS FIRST, SPRAS NULLS FIRST, MANDT NULLS FIRST, DATAB NULLS FIRST,
+                               DATBI NULLS FIRST) AS seq
+  FROM (SELECT DISTINCT PRCTR, {erp_date('DATAB')} AS f, {erp_date('DATBI')} AS t, NPRCTR, KOKRS, ABTEI, SPRAS, MANDT,
+               DATAB, DATBI
+        FROM cepc WHERE SPRAS = 'P') WHERE f IS NOT NULL AND t IS NOT NULL)
+SELECT a.PRCTR AS profit_center, a.f AS from_a, a.t AS to_a, a.NPRCTR AS segment_a, b.f AS from_b, b.t AS to_b,
+       b.NPRCTR AS segment_b
+FROM r a JOIN r b ON a.PRCTR = b.PRCTR AND a.seq < b.seq AND a.f <= b.t AND b.f <= a.t"""
+
+
+# Pseudonymisation and generation -------------------------------------------------------------------------
+
+MATERIAL_VALUES = (
+    "SELECT DISTINCT value FROM (SELECT MATNR AS value FROM mara UNION ALL SELECT MATNR FROM marc "
+    "UNION ALL SELECT MATNR FROM makt UNION ALL SELECT MATNR FROM mbew UNION ALL SELECT MATNR FROM mvke "
+    "UNION ALL SELECT MATNR FROM marm) WHERE value IS NOT NULL AND value <> ''"
+)
+KEY_DOMAIN_SQL = MATERIAL_VALUES
+MATERIAL_MAP = f"material_map AS (SELECT value, 'MAT-' || printf('%06d', row_number() OVER (ORDER BY value)) AS label FROM ({MATERIAL_VALUES}))"
+PLANT_MAP = (
+    "plant_map AS (SELECT value, 'PLNT-' || printf('%02d', row_number() OVER (ORDER BY value)) AS label FROM ("
+    "SELECT DISTINCT value FROM (SELECT WERKS AS value FROM marc UNION ALL SELECT BWKEY FROM mbew "
+    "UNION ALL SELECT DWERK FROM mvke) WHERE value IS NOT NULL AND value <> ''))"
+)
+PC_MAP = (
+    "pc_map AS (SELECT value, 'PC-' || printf('%04d', row_number() OVER (ORDER BY value)) AS label FROM ("
+    "SELECT DISTINCT PRCTR AS value FROM cepc WHERE PRCTR IS NOT NULL AND PRCTR <> ''))"
+)
+BUILD_PSEUDONYM_MAP_SQL = with_ctes([MATERIAL_MAP], "SELECT value, label FROM material_map")
+HASH_COLUMN_SQL = (
+    "SELECT DISTINCT coalesce(DISPO, '') AS value, CASE WHEN coalesce(DISPO, '') = '' THEN '' "
+    "ELSE substr(sha256(coalesce(DISPO, '')), 1, 12) END AS hashed FROM marc"
+)
+BLANK_COLUMNS_SQL = (
+    "SELECT MANDT, PRCTR, DATBI, KOKRS, DATAB, ABTEI, NPRCTR, SPRAS, '' AS VERAK, '' AS VERAK_USER, '' AS NAME1, "
+    "'' AS NAME2, '' AS NAME3, '' AS NAME4, '' AS USNAM FROM cepc"
+)
+GENERIC_DESCRIPTIONS_SQL = with_ctes([MATERIAL_MAP], """
+SELECT coalesce(k.MANDT, '') AS MANDT, coalesce(m.label, coalesce(k.MATNR, '')) AS MATNR, coalesce(k.SPRAS, '') AS SPRAS,
+       'Product ' || coalesce(m.label, coalesce(k.MATNR, '')) AS MAKTX,
+       'Product ' || coalesce(m.label, coalesce(k.MATNR, '')) AS MAKTG
+FROM makt k LEFT JOIN material_map m ON m.value = coalesce(k.MATNR, '')""")
+APPLY_PSEUDONYM_MAP_SQL = with_ctes([MATERIAL_MAP, PLANT_MAP, PC_MAP], """
+SELECT coalesce(c.MANDT, '') AS MANDT, coalesce(mm.label, coalesce(c.MATNR, '')) AS MATNR,
+       coalesce(pm.label, coalesce(c.WERKS, '')) AS WERKS,
+       CASE WHEN coalesce(c.DISPO, '') = '' THEN '' ELSE substr(sha256(c.DISPO), 1, 12) END AS DISPO,
+       coalesce(cm.label, coalesce(c.PRCTR, '')) AS PRCTR, coalesce(c.EKGRP, '') AS EKGRP,
+       coalesce(c.DISMM, '') AS DISMM
+FROM marc c
+LEFT JOIN material_map mm ON mm.value = coalesce(c.MATNR, '')
+LEFT JOIN plant_map pm ON pm.value = coalesce(c.WERKS, '')
+LEFT JOIN pc_map cm ON cm.value = coalesce(c.PRCTR, '')""")
+
+
+def _join_count(left: str, right: str, pairs) -> str:
+    on = " AND ".join(f"l.{a} = r.{b}" for a, b in pairs)
+    usable = " AND ".join(f"l.{a} <> '' AND r.{b} <> ''" for a, b in pairs)
+    return f"(SELECT count(*) FROM {left} l JOIN {right} r ON {on} WHERE {usable})"
+
+
+PSEUDONYM_JOIN_PRESERVATION_SQL = union([
+    f"SELECT '{name}' AS \"join\", {_join_count(l, r, p)}::BIGINT AS before, {_join_count(l, r, p)}::BIGINT AS after"
+    for name, l, r, p in (
+        ("marc_mara", "marc", "mara", (("MATNR", "MATNR"),)),
+        ("marc_makt", "marc", "makt", (("MATNR", "MATNR"),)),
+        ("marc_mbew", "marc", "mbew", (("MATNR", "MATNR"), ("WERKS", "BWKEY"))),
+        ("mvke_marc", "mvke", "marc", (("MATNR", "MATNR"), ("DWERK", "WERKS"))),
+        ("marm_mara", "marm", "mara", (("MATNR", "MATNR"),)),
+    )
+])
+VALUED_PAIRS = """pairs AS (
+  SELECT DISTINCT MATNR AS material_number, WERKS AS plant FROM marc WHERE MATNR IS NOT NULL AND MATNR <> ''),
+valued AS (
+  SELECT * FROM pairs p WHERE EXISTS (SELECT 1 FROM mbew b WHERE b.MATNR = p.material_number AND b.BWKEY = p.plant)),
+chosen AS (SELECT * FROM valued UNION ALL SELECT * FROM pairs WHERE NOT EXISTS (SELECT 1 FROM valued))"""
+VALUED_MATERIAL_PLANTS_SQL = with_ctes([VALUED_PAIRS], "SELECT material_number, plant FROM chosen")
+
+
+def _first(table: str, keys: tuple[str, ...], columns: tuple[str, ...]) -> str:
+    blanked = ", ".join(f"coalesce({c}, '') AS {c}" for c in columns)
+    others = ", ".join(c for c in columns if c not in keys)
+    return (
+        f"{table}_first AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY {', '.join(keys)} "
+        f"ORDER BY {others}) AS rn FROM (SELECT {blanked} FROM {table})) WHERE rn = 1)"
+    )
+
+
+ITEM_DEFAULTS_SQL = with_ctes([
+    VALUED_PAIRS,
+    _first("marc", ("MATNR", "WERKS"), ("MANDT", "MATNR", "WERKS", "DISPO", "PRCTR", "EKGRP", "DISMM")),
+    _first("mara", ("MATNR",), ("MANDT", "MATNR", "MEINS", "MATKL", "MTART", "SPART", "ERNAM", "AENAM")),
+    _first("mvke", ("MATNR", "DWERK"), ("MANDT", "MATNR", "VKORG", "VTWEG", "DWERK", "VRKME", "MVGR2")),
+    _first("mbew", ("MATNR", "BWKEY"), ("MANDT", "MATNR", "BWKEY", "VERPR", "STPRS", "BKLAS", "VPRSV")),
+    _first("makt", ("MATNR",), ("MANDT", "MATNR", "SPRAS", "MAKTX", "MAKTG")),
+], f"""
+SELECT p.material_number, p.plant, coalesce(c.PRCTR, '') AS profit_center, coalesce(c.EKGRP, '') AS purchasing_group,
+       coalesce(nullif(a.MEINS, ''), 'ST') AS base_uom,
+       coalesce(nullif(v.VRKME, ''), coalesce(nullif(a.MEINS, ''), 'ST')) AS sales_uom,
+       coalesce({plain_decimal('b.VERPR', 2)}, 1.00::DECIMAL(18,2)) AS unit_price,
+       coalesce(t.MAKTX, 'Product ' || p.material_number) AS description
+FROM chosen p
+LEFT JOIN marc_first c ON c.MATNR = p.material_number AND c.WERKS = p.plant
+LEFT JOIN mara_first a ON a.MATNR = p.material_number
+LEFT JOIN mvke_first v ON v.MATNR = p.material_number AND v.DWERK = p.plant
+LEFT JOIN mbew_first b ON b.MATNR = p.material_number AND b.BWKEY = p.plant
+LEFT JOIN makt_first t ON t.MATNR = p.material_number""")

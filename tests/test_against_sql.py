@@ -3,7 +3,7 @@
 import pytest
 
 from demandlake.operators import sql_equivalents as sql
-from demandlake.plans import layers, reports
+from demandlake.plans import checks, generation, layers, masking, refresh, reports, storage
 from frames import assert_same_rows
 
 CASES = {
@@ -40,3 +40,54 @@ def test_query_matches_sql(spark, request, name, tables):
     source_dir = request.getfixturevalue(tables)
     job, statement = CASES[name]
     assert_same_rows(job(spark, source_dir), source_dir, statement) >= 0
+
+
+MORE_CASES = {
+    "parse_erp_date": (layers.parse_erp_date, sql.PARSE_ERP_DATE_SQL),
+    "parse_decimal": (layers.parse_decimal, sql.PARSE_DECIMAL_SQL),
+    "format_erp_values": (layers.format_erp_values, sql.FORMAT_ERP_VALUES_SQL),
+    "dedupe_by_key": (layers.dedupe_by_key, sql.DEDUPE_BY_KEY_SQL),
+    "contract_projection": (layers.contract_projection, sql.CONTRACT_PROJECTION_SQL),
+    "stamp_lineage": (layers.stamp_lineage, sql.STAMP_LINEAGE_SQL),
+    "overwrite_table": (storage.overwrite_table, sql.OVERWRITE_TABLE_SQL),
+    "append_table": (storage.append_table, sql.APPEND_TABLE_SQL),
+    "csv_export": (storage.csv_export, sql.CSV_EXPORT_SQL),
+    "dq_not_null": (checks.dq_not_null, sql.DQ_NOT_NULL_SQL),
+    "dq_unique": (checks.dq_unique, sql.DQ_UNIQUE_SQL),
+    "dq_check": (checks.dq_check, sql.DQ_CHECK_SQL),
+    "dq_positive": (checks.dq_positive, sql.DQ_POSITIVE_SQL),
+    "dq_date_floor": (checks.dq_date_floor, sql.DQ_DATE_FLOOR_SQL),
+    "dq_bronze_suite": (checks.dq_bronze_suite, sql.DQ_BRONZE_SUITE_SQL),
+    "dq_silver_suite": (checks.dq_silver_suite, sql.DQ_SILVER_SUITE_SQL),
+    "dq_gold_suite": (checks.dq_gold_suite, sql.DQ_GOLD_SUITE_SQL),
+    "dq_summary": (checks.dq_summary, sql.DQ_SUMMARY_SQL),
+    "dq_trend_across_runs": (checks.dq_trend_across_runs, sql.DQ_TREND_ACROSS_RUNS_SQL),
+    "table_row_counts": (refresh.table_row_counts_job, sql.TABLE_ROW_COUNTS_SQL),
+    "silver_refresh": (refresh.silver_refresh_job, sql.SILVER_REFRESH_SQL),
+    "gold_refresh": (refresh.gold_refresh_job, sql.GOLD_REFRESH_SQL),
+    "demand_by_key_month": (reports.demand_by_key_month, sql.DEMAND_BY_KEY_MONTH_SQL),
+    "demand_by_plant_order_type": (reports.demand_by_plant_order_type, sql.DEMAND_BY_PLANT_ORDER_TYPE_SQL),
+    "top_materials_per_plant": (reports.top_materials_per_plant, sql.TOP_MATERIALS_PER_PLANT_SQL),
+    "conversion_outcome_counts": (reports.conversion_outcome_counts, sql.CONVERSION_OUTCOME_COUNTS_SQL),
+    "unit_conversion_gaps": (reports.unit_conversion_gaps, sql.UNIT_CONVERSION_GAPS_SQL),
+    "key_collision_report": (reports.key_collision_report, sql.KEY_COLLISION_REPORT_SQL),
+    "duplicate_keys_report": (reports.duplicate_keys_report, sql.DUPLICATE_KEYS_REPORT_SQL),
+    "orphan_order_items": (reports.orphan_order_items, sql.ORPHAN_ORDER_ITEMS_SQL),
+    "profit_center_validity_conflicts": (reports.profit_center_validity_conflicts,
+                                         sql.PROFIT_CENTER_VALIDITY_CONFLICTS_SQL),
+    "key_domain": (masking.key_domain, sql.KEY_DOMAIN_SQL),
+    "build_pseudonym_map": (masking.build_pseudonym_map, sql.BUILD_PSEUDONYM_MAP_SQL),
+    "hash_column": (masking.hash_column, sql.HASH_COLUMN_SQL),
+    "blank_columns": (masking.blank_columns, sql.BLANK_COLUMNS_SQL),
+    "generic_descriptions": (masking.generic_descriptions, sql.GENERIC_DESCRIPTIONS_SQL),
+    "apply_pseudonym_map": (masking.apply_pseudonym_map, sql.APPLY_PSEUDONYM_MAP_SQL),
+    "pseudonym_join_preservation": (masking.pseudonym_join_preservation, sql.PSEUDONYM_JOIN_PRESERVATION_SQL),
+    "valued_material_plants": (generation.valued_material_plants, sql.VALUED_MATERIAL_PLANTS_SQL),
+    "item_defaults": (generation.item_defaults, sql.ITEM_DEFAULTS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE_CASES))
+def test_more_queries_match_sql_on_odd_tables(spark, odd_dir, name):
+    job, statement = MORE_CASES[name]
+    assert_same_rows(job(spark, odd_dir), odd_dir, statement) >= 0
