@@ -86,12 +86,11 @@ def valuation_per_pair(valuation: DataFrame) -> DataFrame:
     return first_per_key(valuation, PAIR, ascending_nulls_last(VALUATION_TIE_ORDER))
 
 
-def attach_master_data(scoped: DataFrame, silver: SilverTables) -> DataFrame:
-    """Scoped rows with material attributes, valuation and organisation; one row per scoped row.
+def pair_attributes(silver: SilverTables) -> DataFrame:
+    """One row per material and plant with the chosen master row and the chosen valuation row.
 
-    The item's own base unit is kept as ``item_base_uom``; its profit centre
-    and purchasing group are replaced by the material master's, which decide
-    the organisation.  Columns from a lookup that finds nothing are NULL.
+    Both sides hold at most one row per pair, so the full outer join does not
+    multiply rows, and a pair known to only one side keeps that side's values.
     """
     material = material_per_pair(silver.materials).select(
         *PAIR, "mrp_controller", "profit_center", "purchasing_group", "base_uom", "material_description"
@@ -99,13 +98,22 @@ def attach_master_data(scoped: DataFrame, silver: SilverTables) -> DataFrame:
     valuation = valuation_per_pair(silver.valuation).select(
         *PAIR, F.col("moving_avg_price").alias("unit_price"), "valuation_class"
     )
+    return material.join(valuation, PAIR, "full_outer")
+
+
+def attach_master_data(scoped: DataFrame, silver: SilverTables) -> DataFrame:
+    """Scoped rows with material attributes, valuation and organisation; one row per scoped row.
+
+    The item's own base unit is kept as ``item_base_uom``; its profit centre
+    and purchasing group are replaced by the material master's, which decide
+    the organisation.  Columns from a lookup that finds nothing are NULL.
+    The large order side meets the per-pair attributes in a single join that
+    sits directly on two shuffles, so adaptive execution can split a hot
+    material-plant pair across tasks.
+    """
     organisation = silver.profit_centers.select("profit_center", "segment_profit_center", "department")
     orders = scoped.withColumnRenamed("base_uom", "item_base_uom").drop("profit_center", "purchasing_group")
-    return (
-        orders.join(material, PAIR, "left")
-        .join(valuation, PAIR, "left")
-        .join(organisation, ["profit_center"], "left")
-    )
+    return orders.join(pair_attributes(silver), PAIR, "left").join(organisation, ["profit_center"], "left")
 
 
 def require_org_structure(df: DataFrame) -> DataFrame:
