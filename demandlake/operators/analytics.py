@@ -112,3 +112,26 @@ def key_collision_report(report: DataFrame) -> DataFrame:
         F.count_distinct(triple).alias("triples"), F.count(F.lit(1)).alias("rows")
     )
     return per_key.where(F.col("triples") >= 2)
+
+
+def demand_by_key_week(report: DataFrame) -> DataFrame:
+    """Weekly demand per series ``KEY`` (weeks start on Monday), the finer forecasting grain."""
+    week = F.date_trunc("week", F.col("delivery_date")).cast("date")
+    return report.groupBy("KEY", week.alias("week")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("quantity_base_uom").alias("quantity_base_uom"),
+        F.sum("order_qty").alias("order_qty"),
+        F.count_distinct("order_number").alias("orders"),
+    )
+
+
+def order_lead_times(orders: DataFrame) -> DataFrame:
+    """Days from order to requested delivery per plant and order type, over lines with both dates known."""
+    days = F.datediff("delivery_date", "order_date")
+    known = orders.where(F.col("order_date").isNotNull() & F.col("delivery_date").isNotNull())
+    return known.groupBy("plant", "order_type").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min(days).alias("min_days"),
+        F.round(F.avg(days), 2).alias("avg_days"),
+        F.max(days).alias("max_days"),
+    )

@@ -544,3 +544,13 @@ LEFT JOIN mara_first a ON a.MATNR = p.material_number
 LEFT JOIN mvke_first v ON v.MATNR = p.material_number AND v.DWERK = p.plant
 LEFT JOIN mbew_first b ON b.MATNR = p.material_number AND b.BWKEY = p.plant
 LEFT JOIN makt_first t ON t.MATNR = p.material_number""")
+
+DEMAND_BY_KEY_WEEK_SQL = with_ctes(GOLD_CTES, """
+SELECT "KEY", date_trunc('week', delivery_date)::DATE AS week, count(*)::BIGINT AS rows,
+       sum(quantity_base_uom)::BIGINT AS quantity_base_uom, sum(order_qty)::DECIMAL(28,3) AS order_qty,
+       count(DISTINCT order_number)::BIGINT AS orders
+FROM report GROUP BY "KEY", date_trunc('week', delivery_date)::DATE""")
+ORDER_LEAD_TIMES_SQL = with_ctes(GOLD_CTES, """
+SELECT plant, order_type, count(*)::BIGINT AS lines, min(delivery_date - order_date)::INTEGER AS min_days,
+       round(avg(delivery_date - order_date), 2)::DOUBLE AS avg_days, max(delivery_date - order_date)::INTEGER AS max_days
+FROM scoped WHERE order_date IS NOT NULL GROUP BY plant, order_type""")

@@ -45,8 +45,16 @@ def report_count(spark: SparkSession, source_dir: str, params: RunParameters | N
 
 
 def report_page(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
-    """Page 3 (50 rows a page) of plant PLNT-02's report rows, with positions and the total."""
-    return serving.report_page(report(spark, source_dir, params), plant="PLNT-02", page=3, page_size=50)
+    """Page 3 (50 rows a page) of plant PLNT-02's report rows, with positions and the total.
+
+    The filtered rows are computed once and checkpointed, so the page and its
+    total read the same rows without building the report twice.
+    """
+    from demandlake.session import checkpoint_root
+
+    checkpoint_root(spark)
+    rows = serving.filter_report(report(spark, source_dir, params), plant="PLNT-02").checkpoint(eager=True)
+    return serving.report_page(rows, plant="PLNT-02", page=3, page_size=50)
 
 
 def report_by_key(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
@@ -107,3 +115,14 @@ def orphan_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
 def profit_center_validity_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.profit_center_validity_conflicts(raw_tables(spark, source_dir)["cepc"])
 
+
+
+def demand_by_key_week(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
+    return analytics.demand_by_key_week(report(spark, source_dir, params))
+
+
+def order_lead_times(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
+    """Lead times of the scoped order lines."""
+    from demandlake.plans.context import scoped_orders
+
+    return analytics.order_lead_times(scoped_orders(spark, source_dir, params))

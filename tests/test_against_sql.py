@@ -84,6 +84,8 @@ MORE_CASES = {
     "pseudonym_join_preservation": (masking.pseudonym_join_preservation, sql.PSEUDONYM_JOIN_PRESERVATION_SQL),
     "valued_material_plants": (generation.valued_material_plants, sql.VALUED_MATERIAL_PLANTS_SQL),
     "item_defaults": (generation.item_defaults, sql.ITEM_DEFAULTS_SQL),
+    "demand_by_key_week": (reports.demand_by_key_week, sql.DEMAND_BY_KEY_WEEK_SQL),
+    "order_lead_times": (reports.order_lead_times, sql.ORDER_LEAD_TIMES_SQL),
 }
 
 
