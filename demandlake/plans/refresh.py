@@ -140,14 +140,11 @@ def run_stage(run: RefreshRun, stage: str, write, results) -> bool:
 
 
 def write_bronze(store: TableStore, landed: dict[str, DataFrame]) -> None:
-    for name, df in landed.items():
-        store.overwrite(df, "bronze", name)
+    store.overwrite_all(landed, "bronze")
 
 
 def write_silver(store: TableStore, bronze, as_of: dt.date) -> None:
-    silver = build_silver(bronze, as_of)
-    for name, df in silver.items():
-        store.overwrite(df, "silver", name)
+    store.overwrite_all(dict(build_silver(bronze, as_of).items()), "silver")
 
 
 def write_gold(store: TableStore, silver_layer, params: RunParameters) -> None:

@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,18 @@ class TableStore:
         self._current[(layer, table)] = version
         return version
 
+    def overwrite_all(self, frames: dict[str, DataFrame], layer: str, parallelism: int = 4) -> dict[str, str]:
+        """Write several independent tables of one layer as concurrent Spark jobs; returns their versions.
+
+        Small tables then share the cluster instead of running one after
+        another.  Each table is committed on its own once its write finished.
+        """
+        if len(frames) <= 1 or parallelism <= 1:
+            return {name: self.overwrite(df, layer, name) for name, df in frames.items()}
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(frames))) as pool:
+            futures = {name: pool.submit(self.overwrite, df, layer, name) for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def current_version(self, layer: str, table: str) -> str | None:
         """The latest committed version, or None for a table never written."""
         key = (layer, table)
