@@ -26,11 +26,11 @@ from demandlake.plans.params import RunParameters, resolve
 LINE_KEY = ["order_number", "order_item", "schedule_line"]
 
 
-def store_and_check(spark: SparkSession, df: DataFrame, layer: str, table: str, checks, params: RunParameters
-                    ) -> DataFrame:
+def store_and_check(spark: SparkSession, df: DataFrame, layer: str, table: str, checks, params: RunParameters,
+                    cluster_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as the table's next version, log ``checks`` on the stored rows, return the stored table."""
     store = warehouse(spark)
-    store.overwrite(df, layer, table)
+    store.overwrite(df, layer, table, cluster_by)
     stored = store.read(layer, table)
     if checks:
         results = quality.run_checks(stored, f"{layer}.{table}", checks)
@@ -194,7 +194,7 @@ def demand_report(spark: SparkSession, source_dir: str, params: RunParameters |
     """The flagship report, written as ``gold.demand_rpt`` with its eight checks logged."""
     p = resolve(spark, params)
     rows = report(spark, source_dir, p)
-    return store_and_check(spark, rows, "gold", "demand_rpt", quality.gold_checks(), p)
+    return store_and_check(spark, rows, "gold", "demand_rpt", quality.gold_checks(), p, cluster_by=("plant", "KEY"))
 
 
 # Parsing and formatting audits ------------------------------------------------------------------------

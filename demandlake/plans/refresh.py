@@ -35,6 +35,8 @@ from demandlake.session import scratch_folder
 from demandlake.sources.store import TableStore
 
 STAGES = ("bronze", "silver", "gold")
+# Layout of the stored report: reads filter by plant and look series up by KEY.
+SERVING_ORDER = ("plant", "KEY")
 RUNS_LAYER, STAGE_TABLE = "_runs", "stages"
 SILVER_TABLES = ("orders", "materials", "valuation", "uom_conversion", "profit_centers")
 
@@ -150,7 +152,7 @@ def write_silver(store: TableStore, bronze, as_of: dt.date) -> None:
 def write_gold(store: TableStore, silver_layer, params: RunParameters) -> None:
     silver = SilverTables(*[silver_layer[t] for t in SILVER_TABLES])
     report = demand_report(silver, params.plants, params.order_types, params.run_ts)
-    store.overwrite(report, "gold", "demand_rpt")
+    store.overwrite(report, "gold", "demand_rpt", cluster_by=SERVING_ORDER)
 
 
 def bronze_ingest(spark: SparkSession, source_dir: str, store: TableStore, params: RunParameters | None = None

@@ -21,11 +21,11 @@ class Stopped(RuntimeError):
 class StopsInGold(TableStore):
     """Simulates the refresh process dying while the report files are being written."""
 
-    def overwrite(self, df: DataFrame, layer: str, table: str) -> str:
+    def overwrite(self, df: DataFrame, layer: str, table: str, cluster_by: tuple[str, ...] = ()) -> str:
         if layer == "gold":
             df.limit(10).write.parquet(os.path.join(self.table_path(layer, table), f"version={new_version()}"))
             raise Stopped()
-        return super().overwrite(df, layer, table)
+        return super().overwrite(df, layer, table, cluster_by)
 
 
 @pytest.fixture(scope="module")
