@@ -122,9 +122,9 @@ def scope_orders(spark: SparkSession, source_dir: str, params: RunParameters | N
     return scoped_orders(spark, source_dir, params)
 
 
-def _attached(spark: SparkSession, source_dir: str, params: RunParameters | None) -> DataFrame:
+def _attached(spark: SparkSession, source_dir: str, params: RunParameters | None, tables=None) -> DataFrame:
     p = resolve(spark, params)
-    tables = silver_tables(spark, source_dir, p)
+    tables = tables or silver_tables(spark, source_dir, p)
     return gold.attach_master_data(gold.scope_orders(tables.orders, p.plants, p.order_types), tables)
 
 
@@ -159,7 +159,8 @@ def require_org_structure(spark: SparkSession, source_dir: str, params: RunParam
 def _converted(spark: SparkSession, source_dir: str, params: RunParameters | None) -> DataFrame:
     p = resolve(spark, params)
     tables = silver_tables(spark, source_dir, p)
-    return gold.with_base_quantity(gold.attach_uom_ratios(_attached(spark, source_dir, p), tables.uom_conversion))
+    attached = _attached(spark, source_dir, p, tables)
+    return gold.with_base_quantity(gold.attach_uom_ratios(attached, tables.uom_conversion))
 
 
 def attach_uom_factor(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
