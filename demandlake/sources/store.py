@@ -65,15 +65,15 @@ class TableStore:
     def overwrite(self, df: DataFrame, layer: str, table: str, cluster_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as the table's next version and commit it; returns the version.
 
-        ``cluster_by`` range-partitions and sorts the rows by those columns
-        before writing, so files and row groups hold narrow value ranges and
-        equality filters on them skip most of the data.  Range partitioning
-        splits a heavy value over several files instead of one task.
+        ``cluster_by`` sorts each write task's rows by those columns, so every
+        row group holds a narrow value range and equality filters on them skip
+        most row groups.  The sort is local to each task: no shuffle, and a
+        heavy value stays spread over the tasks that produced it.
         """
         version = new_version()
         path = self.table_path(layer, table)
         if cluster_by:
-            df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+            df = df.sortWithinPartitions(*cluster_by)
         df.write.format(self.fmt).mode("errorifexists").save(os.path.join(path, f"version={version}"))
         commit = self.spark.createDataFrame(
             [(version, dt.datetime.now(dt.timezone.utc).isoformat())], "version string, committed_at string"
