@@ -113,10 +113,15 @@ class RefreshRun:
         self.store.append(row.coalesce(1), RUNS_LAYER, STAGE_TABLE)
 
 
-def append_log_once(store: TableStore, results: DataFrame, run_id: str, checked_at: str) -> None:
-    """Append results stamped ``(run_id, checked_at)`` unless that exact append already happened."""
+def append_log_once(store: TableStore, results: DataFrame, run_id: str, checked_at: str, resuming: bool = True
+                    ) -> None:
+    """Append results stamped ``(run_id, checked_at)`` unless that exact append already happened.
+
+    Only a resumed stage can find its own earlier append; a fresh stage's
+    ``checked_at`` is new, so it skips reading the log.
+    """
     stamped = quality.stamp_results(results, run_id, checked_at)
-    existing = store.read_appended(LOG_LAYER, LOG_TABLE)
+    existing = store.read_appended(LOG_LAYER, LOG_TABLE) if resuming else None
     if existing is not None:
         already = existing.where((F.col("run_id") == run_id) & (F.col("checked_at") == checked_at))
         stamped = stamped.join(already.select("run_id", "table", "check", "checked_at"),
@@ -129,11 +134,12 @@ def run_stage(run: RefreshRun, stage: str, write, results) -> bool:
     state, checked_at = run.state(stage)
     if state == "done":
         return False
-    if state is None:
+    resuming = state == "written"
+    if not resuming:
         write()
         checked_at = now_text()
         run.record(stage, "written", checked_at)
-    append_log_once(run.store, results(), run.run_id, checked_at)
+    append_log_once(run.store, results(), run.run_id, checked_at, resuming)
     run.record(stage, "done", checked_at)
     return True
 

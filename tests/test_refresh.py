@@ -73,3 +73,24 @@ def test_bronze_ingest_counts_and_lineage(spark, extracts, small_dir):
         f for f in os.listdir(os.path.join(extracts, "VBAK.csv")) if f.endswith(".csv")
     }
     assert vbak.select("_ingested_at").distinct().count() == 1
+
+
+def test_restart_after_logging_but_before_done(spark, extracts, monkeypatch):
+    root = scratch_folder(spark, "test-warehouse")
+    original = refresh.RefreshRun.record
+
+    def record(self, stage, state, checked_at):
+        if (stage, state) == ("gold", "done"):
+            raise Stopped()
+        return original(self, stage, state, checked_at)
+
+    monkeypatch.setattr(refresh.RefreshRun, "record", record)
+    with pytest.raises(Stopped):
+        refresh.daily_refresh(spark, extracts, TableStore(spark, root))
+    monkeypatch.setattr(refresh.RefreshRun, "record", original)
+    store = TableStore(spark, root)
+    assert refresh.quality_log(store).count() == 52  # gold results were appended before the stop
+    refresh.daily_refresh(spark, extracts, store)
+    log = refresh.quality_log(store)
+    assert log.count() == 52
+    assert log.groupBy("table", "check").count().where(F.col("count") > 1).count() == 0
