@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +47,23 @@ def pseudonymise(spark: SparkSession, source_dir: str):
     return ps.anonymize_master_data(raw)
 
 
-def write_pseudonymised(tables: dict[str, DataFrame], maps: DataFrame, target_dir: str) -> None:
-    """Each rewritten table as ``<TABLE>.csv`` and the filter domains as JSON, under ``target_dir``."""
-    for name in ps.MASTER_TABLES:
+def write_pseudonymised(tables: dict[str, DataFrame], maps: DataFrame, target_dir: str, parallelism: int = 4) -> None:
+    """Each rewritten table as ``<TABLE>.csv`` and the filter domains as JSON, under ``target_dir``.
+
+    The writes are independent Spark jobs submitted concurrently.
+    """
+    def write_table(name: str) -> None:
         csv_export(tables[name], os.path.join(target_dir, f"{name.upper()}.csv"))
-    ps.filter_domains(maps, DEFAULT_ORDER_TYPES).coalesce(1).write.mode("overwrite").json(
-        os.path.join(target_dir, "filter_domains.json")
-    )
+
+    def write_domains() -> None:
+        ps.filter_domains(maps, DEFAULT_ORDER_TYPES).coalesce(1).write.mode("overwrite").json(
+            os.path.join(target_dir, "filter_domains.json")
+        )
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(write_table, name) for name in ps.MASTER_TABLES] + [pool.submit(write_domains)]
+        for f in futures:
+            f.result()
 
 
 def anonymize_master_data(spark: SparkSession, source_dir: str) -> DataFrame:
