@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.operators.gold import demand_report, scope_orders
 from demandlake.operators.silver import SilverTables, build_silver
 from demandlake.plans.params import RunParameters, resolve
+from demandlake.session import checkpoint_root
 from demandlake.sources.raw import RawTables
+from demandlake.sources.store import TableStore
 
 
 def raw_tables(spark: SparkSession, source_dir: str) -> RawTables:
@@ -31,12 +35,7 @@ def report(spark: SparkSession, source_dir: str, params: RunParameters | None =
     return demand_report(silver, p.plants, p.order_types, p.run_ts, keep_ratios=keep_ratios)
 
 
-def warehouse(spark: SparkSession):
+def warehouse(spark: SparkSession) -> TableStore:
     """The session's table store: ``demandlake.warehouse`` or a folder under the shared checkpoint root."""
-    import os
-
-    from demandlake.session import checkpoint_root
-    from demandlake.sources.store import TableStore
-
     root = spark.conf.get("demandlake.warehouse", None) or os.path.join(checkpoint_root(spark), "demandlake-warehouse")
     return TableStore(spark, root)

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.operators import analytics, audits, serving
-from demandlake.plans.context import raw_tables, report, silver_tables
+from demandlake.plans.context import raw_tables, report, scoped_orders, silver_tables
 from demandlake.plans.params import RunParameters
+from demandlake.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
 
 def _materialised_report(spark: SparkSession, source_dir: str, params: RunParameters | None) -> DataFrame:
     """The report computed once and checkpointed to the shared folder, for jobs that read it several times."""
-    from demandlake.session import checkpoint_root
-
     checkpoint_root(spark)
     return report(spark, source_dir, params).checkpoint(eager=True)
 
@@ -50,8 +49,6 @@ def report_page(spark: SparkSession, source_dir: str, params: RunParameters | No
     The filtered rows are computed once and checkpointed, so the page and its
     total read the same rows without building the report twice.
     """
-    from demandlake.session import checkpoint_root
-
     checkpoint_root(spark)
     rows = serving.filter_report(report(spark, source_dir, params), plant="PLNT-02").checkpoint(eager=True)
     return serving.report_page(rows, plant="PLNT-02", page=3, page_size=50)
@@ -123,6 +120,4 @@ def demand_by_key_week(spark: SparkSession, source_dir: str, params: RunParamete
 
 def order_lead_times(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
     """Lead times of the scoped order lines."""
-    from demandlake.plans.context import scoped_orders
-
     return analytics.order_lead_times(scoped_orders(spark, source_dir, params))
