@@ -76,6 +76,15 @@ def run_checks(df: DataFrame, table: str, checks: Iterable[Check]) -> DataFrame:
     )
 
 
+def dq_check(df: DataFrame, table: str, check_name: str, predicate: Column) -> DataFrame:
+    """One custom rule over ``df``: rows where ``predicate`` is FALSE fail, unknown passes.
+
+    Returns the single result row ``(table, check, status, fail_count)``; it
+    never stops the job or drops rows.
+    """
+    return run_checks(df, table, [rule(check_name, predicate)])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     frames = list(frames)
     result = frames[0]

@@ -144,3 +144,8 @@ class LayerTables:
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.store.read(self.name, table)
+
+
+def table_scan(spark: SparkSession, root: str, layer: str, table: str, version: str | None = None) -> DataFrame:
+    """A stored layer table of the store at ``root``: its latest committed version unless ``version`` is given."""
+    return TableStore(spark, root).read(layer, table, version)

@@ -56,3 +56,9 @@ def test_log_summary_and_trend(spark, small_dir):
 def test_run_id_format():
     assert quality.run_id_of("2025-06-30T06:00:00Z") == "20250630T060000Z"
     assert quality.run_id_of(dt.datetime(2025, 7, 1, 6)) == "20250701T060000Z"
+
+
+def test_custom_rule(spark):
+    df = spark.createDataFrame([(1, "A"), (2, None), (3, "B")], "n int, c string")
+    row = quality.dq_check(df, "silver.custom", "known_code", F.col("c").isin("A")).first()
+    assert (row["table"], row["check"], row["status"], row["fail_count"]) == ("silver.custom", "known_code", "WARN", 1)

@@ -73,3 +73,14 @@ def test_csv_scan_bom_short_and_long_records(spark):
     assert df.columns == ["A", "B", "C"]
     assert [tuple(r) for r in df.orderBy("A").collect()] == [("1", "2", None), ("3", "4", "5")]
     assert raw_export_scan(spark, path).where(F.col("A") == "1").first()["C"] == ""
+
+
+def test_table_scan_reads_a_chosen_version(spark):
+    from demandlake.sources.store import table_scan
+
+    root = scratch_folder(spark, "test-store")
+    store = TableStore(spark, root)
+    first = store.overwrite(spark.range(3), "silver", "t")
+    store.overwrite(spark.range(7), "silver", "t")
+    assert table_scan(spark, root, "silver", "t").count() == 7
+    assert table_scan(spark, root, "silver", "t", first).count() == 3
