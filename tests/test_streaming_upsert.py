@@ -67,3 +67,34 @@ def test_later_version_wins(spark):
     rows = lambda *rs: spark.createDataFrame([tuple(r[c] for c in ITEM_COLUMNS) for r in rs], cols)
     merged = merge_item_versions(merge_item_versions(None, rows(new)), rows(old, bad))
     assert [r["KWMENG"] for r in merged.collect()] == ["2"]
+
+
+def test_latest_versions_match_python(spark, odd_dir):
+    import re
+    import datetime as dt
+
+    items = read_raw(spark, odd_dir, "vbap").select(*ITEM_COLUMNS)
+
+    def changed(text):
+        if text is None or not re.fullmatch(r"[0-9]{8}", text):
+            return None
+        try:
+            return dt.date(int(text[:4]), int(text[4:6]), int(text[6:]))
+        except ValueError:
+            return None
+
+    def rank(row):
+        date = changed(row["AEDAT"])
+        others = [c for c in ITEM_COLUMNS if c not in ("VBELN", "POSNR", "AEDAT")] + ["AEDAT"]
+        # Latest date first (no date last), then the other columns ascending with NULL last.
+        key = [(date is None, -(date.toordinal()) if date else 0)]
+        key += [(row[c] is None, (row[c] or "").encode()) for c in others]
+        return key
+
+    best = {}
+    for row in items.collect():
+        k = (row["VBELN"], row["POSNR"])
+        if k not in best or rank(row) < rank(best[k]):
+            best[k] = row
+    got = {(r["VBELN"], r["POSNR"]): tuple(r) for r in latest_versions(items).collect()}
+    assert got == {k: tuple(v) for k, v in best.items()}
