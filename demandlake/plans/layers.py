@@ -22,6 +22,7 @@ from demandlake.operators.projection import contract_projection as project_contr
 from demandlake.operators.projection import stamp_lineage as stamp_rows
 from demandlake.plans.context import raw_tables, report, scoped_orders, silver_tables, warehouse
 from demandlake.plans.params import RunParameters, resolve
+from demandlake.sources.raw import read_raw
 
 LINE_KEY = ["order_number", "order_item", "schedule_line"]
 
@@ -64,13 +65,14 @@ def valid_as_of(spark: SparkSession, source_dir: str, params: RunParameters | No
 
 def contract_projection(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order headers reduced to their declared columns, by name and in declared order."""
-    return project_contract(raw_tables(spark, source_dir)["vbak"], VBAK)
+    return project_contract(read_raw(spark, source_dir, "vbak", declared_layout=False), VBAK)
 
 
 def stamp_lineage(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
     """Order items with their declared columns, the run's ingest time and each row's source file name."""
     p = resolve(spark, params)
-    stamped = stamp_rows(raw_tables(spark, source_dir)["vbap"], p.run_ts.isoformat(timespec="seconds"))
+    stamped = stamp_rows(read_raw(spark, source_dir, "vbap", declared_layout=False),
+                         p.run_ts.isoformat(timespec="seconds"))
     return project_contract(stamped, VBAP, keep=(INGESTED_AT, SOURCE_FILE))
 
 

@@ -84,3 +84,15 @@ def test_table_scan_reads_a_chosen_version(spark):
     store.overwrite(spark.range(7), "silver", "t")
     assert table_scan(spark, root, "silver", "t").count() == 7
     assert table_scan(spark, root, "silver", "t", first).count() == 3
+
+
+def test_missing_key_column_in_a_parquet_extract_fails(spark):
+    from demandlake.sources.raw import read_raw
+
+    folder = scratch_folder(spark, "test-raw")
+    spark.createDataFrame([("500", "20250101")], "MANDT string, ERDAT string").write.parquet(
+        os.path.join(folder, "vbak.parquet"))
+    with pytest.raises(MissingKeyColumnError):
+        contract_projection(read_raw(spark, folder, "vbak", declared_layout=False), VBAK)
+    # The declared layout binds by name; a column the file lacks reads as NULL.
+    assert read_raw(spark, folder, "vbak").first()["VBELN"] is None
