@@ -79,3 +79,23 @@ def test_hot_material_plant_pair_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_no_python_or_cartesian_plans_in_any_job(spark, small_dir):
+    from demandlake.plans import checks, generation, layers, masking, reports, storage
+
+    jobs = [
+        layers.conform_order_headers, layers.silver_orders, layers.silver_materials, layers.silver_profit_centers,
+        layers.attach_base_uom, layers.to_base_uom, layers.business_key, layers.format_erp_values,
+        layers.dedupe_by_key, reports.report_summary, reports.report_count, reports.report_page,
+        reports.demand_by_key_month, reports.top_materials_per_plant, reports.approx_order_qty_quantiles,
+        reports.conversion_outcome_counts, reports.duplicate_keys_report, reports.orphan_order_items,
+        reports.profit_center_validity_conflicts, checks.dq_unique, checks.dq_positive, checks.dq_trend_across_runs,
+        masking.build_pseudonym_map, masking.apply_pseudonym_map, masking.filter_domains,
+        masking.pseudonym_join_preservation, generation.item_defaults, generation.sample_pairs,
+        generation.synth_order_items, storage.append_table,
+    ]
+    for job in jobs:
+        text = plan_text(job(spark, small_dir))
+        for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert forbidden not in text, (job.__name__, forbidden)
