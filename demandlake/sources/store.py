@@ -1,8 +1,10 @@
 """Layered table store: ``<root>/<layer>/<table>`` folders of Parquet (or another file format).
 
 Overwritten tables are written as a new version folder and then committed by
-appending the version to the table's ``_commits`` log.  Readers resolve the
-latest committed version once and read only that folder, so
+appending ``(table, version)`` to the layer's ``_commits`` log.  Several tables
+of a layer written together are committed by one append, so they become
+visible together.  Readers resolve the latest committed version once and read
+only that folder, so
 
 * a reader never sees a half-written table (a stopped write is never committed),
 * a page and its total read from one version are consistent while a refresh
@@ -62,6 +64,23 @@ class TableStore:
 
     # Versioned tables -------------------------------------------------------------------------
 
+    def _write_version(self, df: DataFrame, layer: str, table: str, cluster_by: tuple[str, ...] = ()) -> str:
+        version = new_version()
+        if cluster_by:
+            df = df.sortWithinPartitions(*cluster_by)
+        target = os.path.join(self.table_path(layer, table), f"version={version}")
+        df.write.format(self.fmt).mode("errorifexists").save(target)
+        return version
+
+    def _commit(self, layer: str, versions: dict[str, str]) -> None:
+        """Make written versions current with one append to the layer's commit log."""
+        committed_at = dt.datetime.now(dt.timezone.utc).isoformat()
+        rows = [(table, version, committed_at) for table, version in versions.items()]
+        commit = self.spark.createDataFrame(rows, "table string, version string, committed_at string")
+        commit.coalesce(1).write.mode("append").parquet(os.path.join(self.root, layer, COMMITS))
+        for table, version in versions.items():
+            self._current[(layer, table)] = version
+
     def overwrite(self, df: DataFrame, layer: str, table: str, cluster_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as the table's next version and commit it; returns the version.
 
@@ -70,42 +89,35 @@ class TableStore:
         most row groups.  The sort is local to each task: no shuffle, and a
         heavy value stays spread over the tasks that produced it.
         """
-        version = new_version()
-        path = self.table_path(layer, table)
-        if cluster_by:
-            df = df.sortWithinPartitions(*cluster_by)
-        df.write.format(self.fmt).mode("errorifexists").save(os.path.join(path, f"version={version}"))
-        commit = self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).isoformat())], "version string, committed_at string"
-        )
-        commit.coalesce(1).write.mode("append").parquet(os.path.join(path, COMMITS))
-        self._current[(layer, table)] = version
+        version = self._write_version(df, layer, table, cluster_by)
+        self._commit(layer, {table: version})
         return version
 
     def overwrite_all(self, frames: dict[str, DataFrame], layer: str, parallelism: int = 4) -> dict[str, str]:
-        """Write several independent tables of one layer as concurrent Spark jobs; returns their versions.
+        """Write several tables of one layer as concurrent Spark jobs, then commit them together.
 
-        Small tables then share the cluster instead of running one after
-        another.  Each table is committed on its own once its write finished.
+        Small tables share the cluster instead of running one after another,
+        and readers see either all new versions or none.
         """
         if len(frames) <= 1 or parallelism <= 1:
-            return {name: self.overwrite(df, layer, name) for name, df in frames.items()}
-        with ThreadPoolExecutor(max_workers=min(parallelism, len(frames))) as pool:
-            futures = {name: pool.submit(self.overwrite, df, layer, name) for name, df in frames.items()}
-            return {name: f.result() for name, f in futures.items()}
+            versions = {name: self._write_version(df, layer, name) for name, df in frames.items()}
+        else:
+            with ThreadPoolExecutor(max_workers=min(parallelism, len(frames))) as pool:
+                futures = {name: pool.submit(self._write_version, df, layer, name) for name, df in frames.items()}
+                versions = {name: f.result() for name, f in futures.items()}
+        self._commit(layer, versions)
+        return versions
 
     def current_version(self, layer: str, table: str) -> str | None:
         """The latest committed version, or None for a table never written."""
         key = (layer, table)
         if key not in self._current:
-            commits = self._try_read(os.path.join(self.table_path(layer, table), COMMITS))
+            commits = self._try_read(os.path.join(self.root, layer, COMMITS))
             if commits is None:
                 return None
-            latest = commits.agg(F.max("version")).first()[0]
-            if latest is None:
-                return None
-            self._current[key] = latest
-        return self._current[key]
+            for row in commits.groupBy("table").agg(F.max("version").alias("version")).collect():
+                self._current.setdefault((layer, row["table"]), row["version"])
+        return self._current.get(key)
 
     def refresh(self) -> None:
         """Forget cached versions so the next read sees commits made by other writers."""
