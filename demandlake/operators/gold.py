@@ -57,9 +57,11 @@ def parse_list(values: str | Iterable[str] | None, default: Iterable[str]) -> li
 
 
 def iso_text(run_ts: dt.datetime | str) -> str:
-    """Run time as ISO-8601 text (``2025-06-30T06:00:00``)."""
+    """Run time as ISO-8601 text in UTC without offset (``2025-06-30T06:00:00``)."""
     if isinstance(run_ts, str):
         run_ts = dt.datetime.fromisoformat(run_ts.replace("Z", "+00:00"))
+    if run_ts.tzinfo is not None:
+        run_ts = run_ts.astimezone(dt.timezone.utc)
     return run_ts.replace(tzinfo=None).isoformat(timespec="seconds")
 
 

@@ -76,8 +76,9 @@ def report_page(report: DataFrame, plant: str | None = None, order_type: str | N
 
     The page is a distributed top-(page x size): every partition keeps only
     its best rows before they meet, so the cost grows with the page number,
-    not with the report.  The total is a scalar subquery of the same plan, so
-    page and total come from one read of the input.
+    not with the report.  The total is a scalar subquery of the same query,
+    so page and total are computed over the same input; read from a stored
+    report version (``snapshot_page``), they describe one snapshot.
     """
     validate_page(page, page_size)
     filtered = filter_report(report, plant, order_type, key)
