@@ -17,9 +17,9 @@ def test_unique_counts_null_as_a_value(spark):
 
 def test_rule_lets_unknown_pass(spark):
     df = spark.createDataFrame([(1,), (None,), (-1,)], "v int")
-    got = results(quality.run_checks(df, "t", [quality.positive("v"), quality.positive("v", allow_zero=True)]))
-    assert got == {("t", "positive:v"): ("WARN", 1)}  # both checks share a name; the last wins here
-    zero = spark.createDataFrame([(0,)], "v int")
+    assert results(quality.run_checks(df, "t", [quality.positive("v")])) == {("t", "positive:v"): ("WARN", 1)}
+    zero = spark.createDataFrame([(0,), (None,)], "v int")
+    assert results(quality.run_checks(zero, "t", [quality.positive("v")]))[("t", "positive:v")] == ("WARN", 1)
     assert results(quality.run_checks(zero, "t", [quality.positive("v", allow_zero=True)]))[("t", "positive:v")] == (
         "PASS", 0)
 
