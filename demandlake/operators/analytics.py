@@ -135,3 +135,22 @@ def order_lead_times(orders: DataFrame) -> DataFrame:
         F.round(F.avg(days), 2).alias("avg_days"),
         F.max(days).alias("max_days"),
     )
+
+
+def customer_demand_concentration(report: DataFrame, n: int = 5) -> DataFrame:
+    """Per plant, the ``n`` customers with the most base-unit demand and their share of the plant's demand.
+
+    Customer totals are aggregated first and the per-plant limit runs before
+    the shuffle; plant totals come from a separate aggregate (one row per
+    plant), so no window has to hold a whole plant.
+    """
+    per_customer = report.groupBy("plant", "customer_number").agg(F.sum("quantity_base_uom").alias("quantity_base_uom"))
+    window = Window.partitionBy("plant").orderBy(
+        F.col("quantity_base_uom").desc_nulls_last(), F.col("customer_number").asc_nulls_last()
+    )
+    top = per_customer.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
+    plant_totals = report.groupBy("plant").agg(F.sum("quantity_base_uom").alias("plant_quantity"))
+    share = F.when(F.col("plant_quantity") != 0, F.round(F.col("quantity_base_uom") / F.col("plant_quantity"), 6))
+    return top.join(plant_totals, ["plant"], "inner").select(
+        "plant", "rank", "customer_number", "quantity_base_uom", share.alias("share")
+    )

@@ -121,3 +121,8 @@ def demand_by_key_week(spark: SparkSession, source_dir: str, params: RunParamete
 def order_lead_times(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
     """Lead times of the scoped order lines."""
     return analytics.order_lead_times(scoped_orders(spark, source_dir, params))
+
+
+def customer_demand_concentration(spark: SparkSession, source_dir: str, params: RunParameters | None = None
+                                  ) -> DataFrame:
+    return analytics.customer_demand_concentration(report(spark, source_dir, params))

@@ -86,6 +86,7 @@ MORE_CASES = {
     "item_defaults": (generation.item_defaults, sql.ITEM_DEFAULTS_SQL),
     "demand_by_key_week": (reports.demand_by_key_week, sql.DEMAND_BY_KEY_WEEK_SQL),
     "order_lead_times": (reports.order_lead_times, sql.ORDER_LEAD_TIMES_SQL),
+    "customer_demand_concentration": (reports.customer_demand_concentration, sql.CUSTOMER_DEMAND_CONCENTRATION_SQL),
 }
 
 
