@@ -145,3 +145,20 @@ def test_validity_conflicts(spark, odd_dir):
                 expected += a[1] <= b[2] and b[1] <= a[2]
     assert len(got) == expected
     assert all((r["from_a"], r["to_a"]) <= (r["from_b"], r["to_b"]) for r in got)
+
+
+def test_interval_tiling_is_exact(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [(lo, lo + rng.choice([0, 1, 2, 5, 100, 4000, 100_000, 3_000_000]))
+            for lo in (rng.randrange(0, 600_000) for _ in range(300))]
+    df = spark.createDataFrame(rows, "lo long, hi long")
+    for r in df.select("lo", "hi", audits.interval_blocks(F.col("lo"), F.col("hi")).alias("b")).collect():
+        spans = sorted((b["block"] << b["level"], ((b["block"] + 1) << b["level"]) - 1) for b in r["b"])
+        assert spans[0][0] == r["lo"] and spans[-1][1] == r["hi"]
+        assert all(spans[i][1] + 1 == spans[i + 1][0] for i in range(len(spans) - 1))
+        assert len(spans) <= 2 * 23
+    points = df.select("lo", audits.point_blocks(F.col("lo")).alias("b")).collect()
+    for r in points:
+        assert all((b["block"] << b["level"]) <= r["lo"] < ((b["block"] + 1) << b["level"]) for b in r["b"])
