@@ -129,6 +129,14 @@ def report_summary(report: DataFrame) -> DataFrame:
     )
 
 
+def read_snapshot(store, version: str | None = None) -> tuple[str, DataFrame]:
+    """One committed version of ``gold.demand_rpt`` (the latest by default) and its rows."""
+    version = version or store.current_version("gold", "demand_rpt")
+    if version is None:
+        raise LookupError("no committed demand report")
+    return version, store.read("gold", "demand_rpt", version)
+
+
 def snapshot_page(store, plant: str | None = None, order_type: str | None = None, key: str | None = None,
                   page: int = 1, page_size: int = DEFAULT_PAGE_SIZE, version: str | None = None
                   ) -> tuple[str, DataFrame]:
@@ -138,8 +146,18 @@ def snapshot_page(store, plant: str | None = None, order_type: str | None = None
     meanwhile does not change what this page and total read.  Returns the
     version and the page.
     """
-    version = version or store.current_version("gold", "demand_rpt")
-    if version is None:
-        raise LookupError("no committed demand report")
-    rows = store.read("gold", "demand_rpt", version)
+    version, rows = read_snapshot(store, version)
     return version, report_page(rows, plant, order_type, key, page, page_size)
+
+
+def snapshot_count(store, plant: str | None = None, order_type: str | None = None, key: str | None = None,
+                   version: str | None = None) -> tuple[str, DataFrame]:
+    """The filtered row count of one committed report version."""
+    version, rows = read_snapshot(store, version)
+    return version, report_count(rows, plant, order_type, key)
+
+
+def snapshot_by_key(store, key: str, version: str | None = None) -> tuple[str, DataFrame]:
+    """Every row of one series ``KEY`` in one committed report version; no rows raises ``LookupError``."""
+    version, rows = read_snapshot(store, version)
+    return version, report_by_key(rows, key)

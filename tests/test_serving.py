@@ -67,3 +67,20 @@ def test_summary_of_empty_report(spark):
     row = serving.report_summary(empty).first()
     assert (row["row_count"], row["distinct_keys"], row["min_delivery_date"], row["max_delivery_date"]) == (
         0, 0, None, None)
+
+
+def test_snapshot_reads_stay_on_their_version(spark):
+    from demandlake.session import scratch_folder
+    from demandlake.sources.store import TableStore
+
+    store = TableStore(spark, scratch_folder(spark, "test-snapshots"))
+    first_rows = demand_report(example_silver(spark), None, None, "2025-06-30T06:00:00")
+    first = store.overwrite(first_rows, "gold", "demand_rpt")
+    store.overwrite(first_rows.where(F.col("plant") == "PLNT-02"), "gold", "demand_rpt")
+    version, count = serving.snapshot_count(store, plant="PLNT-01", version=first)
+    assert version == first and count.first()["total"] == 2
+    assert serving.snapshot_count(store, plant="PLNT-01")[1].first()["total"] == 0
+    _, rows = serving.snapshot_by_key(store, "SEG-001PLNT-01MAT-000001", version=first)
+    assert [r["position"] for r in rows.collect()] == [1]
+    with pytest.raises(LookupError):
+        serving.snapshot_by_key(store, "SEG-001PLNT-01MAT-000001")
