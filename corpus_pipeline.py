@@ -22,9 +22,13 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that no learned language fits."""
-    found = language.identified(docs, language.learn(docs, F.lit(True)))
-    return found.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select(docs.columns)
+    """Drop documents without a letter and those that no learned language fits; without a labelled text all stay."""
+    net = language.learn(docs, F.lit(True))
+    if net is None:
+        return docs
+    found = language.identified(docs.select(F.struct("*").alias("row"), "text"), net).where(
+        F.col("score") >= LEAST_LANGUAGE_SCORE)
+    return found.select("row.*")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -118,21 +118,24 @@ def predict(net: Network, text: pa.Array, pairs: tuple[np.ndarray, np.ndarray])
     return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(p.max(axis=1))], ["lang_pred", "score"])
 
 
-def learn(documents: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Network:
-    """Train on a bounded sample of the labelled documents for which ``usable`` holds."""
+def learn(documents: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Network | None:
+    """Train on a bounded sample of the labelled documents for which ``usable`` holds; None if there are none."""
     draw = F.xxhash64(id_col, text_col)
     start = F.pmod(draw, F.greatest(F.length(text_col) - SPAN, F.lit(1))).cast("int") + 1
     labelled = documents.where(usable & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(lang_col).alias("lang"), F.col(text_col).substr(start, F.lit(SPAN)).alias("part"), draw.alias("draw"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "part"))
     rows = labelled.withColumn("rank", rank).where(F.col("rank") <= TRAIN_PER_LANGUAGE).orderBy("lang", "rank").collect()
-    if not rows:
-        raise ValueError("no labelled text to learn a language from")
-    return train([r["part"] for r in rows], [r["lang"] for r in rows])
+    return rows and train([r["part"] for r in rows], [r["lang"] for r in rows]) or None
 
 
-def identified(documents: DataFrame, net: Network, text_col: str = "text") -> DataFrame:
-    """The documents with ``lang_pred`` and ``score`` (0 to 1); a null text or one without a letter is ``und`` with score 0."""
+def identified(documents: DataFrame, net: Network | None, text_col: str = "text") -> DataFrame:
+    """The documents with ``lang_pred`` and ``score`` (0 to 1); a null text or one without a letter is ``und`` with score 0.
+
+    So is every text if there is no network.
+    """
+    if net is None:
+        return documents.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     pairs: list = []
 
     @F.arrow_udf("lang_pred string, score double")

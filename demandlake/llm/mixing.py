@@ -53,7 +53,7 @@ def _reshared(sources: DataFrame) -> DataFrame:
         full = cap <= F.col("weight") * F.lit(level)
         row = sources.agg(F.sum("source_size").alias("all"), F.sum(F.when(full, cap).otherwise(0)).alias("held"),
                           F.sum(F.when(full, 0).otherwise(F.col("weight"))).alias("open")).first()
-        raised = (SHARE * row["all"] - row["held"]) / row["open"] if row["open"] else level
+        raised = (SHARE * row["all"] - row["held"]) / row["open"] if row["all"] and row["open"] else level
         if raised <= level:
             return sources.withColumn("target", F.least(cap.cast("double"), F.col("weight") * F.lit(level)))
         level = raised

@@ -62,7 +62,7 @@ class Discriminant:
 
 def fit(x: np.ndarray, y: np.ndarray) -> Discriminant:
     """Fit both classes; a class with fewer than two rows takes the pooled covariance."""
-    pooled = np.cov(x.T) + 1e-4 * np.eye(x.shape[1])
+    pooled = (np.cov(x.T) if len(x) > 1 else 0) + 1e-4 * np.eye(x.shape[1])
     means, factors, constants = [], [], []
     for k in (0, 1):
         own = x[y == k]
@@ -75,20 +75,20 @@ def fit(x: np.ndarray, y: np.ndarray) -> Discriminant:
 
 
 def learn(documents: DataFrame, labels: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text",
-          label_col: str = "quality") -> Discriminant:
-    """Fit on a bounded sample of the labels for which ``usable`` (of the id column) holds."""
+          label_col: str = "quality") -> Discriminant | None:
+    """Fit on a bounded sample of the labels for which ``usable`` (of the id column) holds; None if no text has one."""
     sample = labels.where(usable & F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("doc"), F.col(label_col).alias("label")).orderBy(F.xxhash64("doc"), "label").limit(TRAIN_ROWS)
     measure = F.arrow_udf(lambda text: pa.array(list(statistics(text)), pa.list_(pa.float64())), "array<double>")
     texts = documents.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     rows = texts.join(F.broadcast(sample), "doc").where("text is not null").select("label", measure("text").alias("x")).collect()
-    if not rows:
-        raise ValueError("no labelled text to learn quality from")
-    return fit(np.array([r["x"] for r in rows]), np.array([r["label"] for r in rows]))
+    return fit(np.array([r["x"] for r in rows]), np.array([r["label"] for r in rows])) if rows else None
 
 
-def scored(documents: DataFrame, model: Discriminant, text_col: str = "text") -> DataFrame:
-    """The documents with a quality ``score`` from 0 to 1; a null text scores as an empty one."""
+def scored(documents: DataFrame, model: Discriminant | None, text_col: str = "text") -> DataFrame:
+    """The documents with a quality ``score`` from 0 to 1; a null text scores as an empty one. Without a model it is 0.5."""
+    if model is None:
+        return documents.select("*", F.lit(0.5).alias("score"))
     judge = F.arrow_udf(lambda text: pa.array(model.score(statistics(text))), "double")
     rows = documents.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     return rows.select("row", judge("text").alias("score")).select("row.*", "score")
