@@ -12,23 +12,21 @@ from demandlake.operators.gold import demand_report as build_report
 from demandlake.operators.silver import build_silver
 from demandlake.plans.context import raw_tables, report, silver_tables, warehouse
 from demandlake.plans.params import RunParameters, resolve
-from demandlake.session import scratch_folder
+from demandlake.session import checkpoint_root, scratch_folder
 from demandlake.sources.store import TableStore
 
 LOG_LAYER, LOG_TABLE = "silver", "_dq_log"
 
 
 def log_results(store: TableStore, results: DataFrame, run_id: str, checked_at: str | None = None) -> None:
-    """Append check results to the quality log, skipping checks already logged for this run.
+    """Append all check results of one call to the quality log."""
+    store.append(quality.stamp_results(results, run_id, checked_at).select(*quality.LOG_COLUMNS), LOG_LAYER, LOG_TABLE)
 
-    A restarted stage therefore never logs a check twice for one run.
-    """
-    stamped = quality.stamp_results(results, run_id, checked_at)
-    existing = store.read_appended(LOG_LAYER, LOG_TABLE)
-    if existing is not None:
-        logged = existing.where(existing["run_id"] == run_id).select("run_id", "table", "check")
-        stamped = stamped.join(logged, ["run_id", "table", "check"], "left_anti")
-    store.append(stamped.select(*quality.LOG_COLUMNS), LOG_LAYER, LOG_TABLE)
+
+def _settled(results: DataFrame) -> DataFrame:
+    """Results computed once, for the log and the caller."""
+    checkpoint_root(results.sparkSession)
+    return results.checkpoint(eager=True)
 
 
 def dq_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -73,7 +71,7 @@ def dq_date_floor(spark: SparkSession, source_dir: str, params: RunParameters |
 def dq_bronze_suite(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
     """The 31 raw-layer checks, logged under the run id and returned."""
     p = resolve(spark, params)
-    results = quality.dq_bronze_suite(raw_tables(spark, source_dir)).checkpoint(eager=True)
+    results = _settled(quality.dq_bronze_suite(raw_tables(spark, source_dir)))
     log_results(warehouse(spark), results, quality.run_id_of(p.run_ts))
     return results
 
@@ -81,7 +79,7 @@ def dq_bronze_suite(spark: SparkSession, source_dir: str, params: RunParameters
 def dq_silver_suite(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
     """The 13 silver checks, logged under the run id and returned."""
     p = resolve(spark, params)
-    results = quality.dq_silver_suite(silver_tables(spark, source_dir, p)).checkpoint(eager=True)
+    results = _settled(quality.dq_silver_suite(silver_tables(spark, source_dir, p)))
     log_results(warehouse(spark), results, quality.run_id_of(p.run_ts))
     return results
 
@@ -89,7 +87,7 @@ def dq_silver_suite(spark: SparkSession, source_dir: str, params: RunParameters
 def dq_gold_suite(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
     """The eight report checks, logged under the run id and returned."""
     p = resolve(spark, params)
-    results = quality.dq_gold_suite(report(spark, source_dir, p)).checkpoint(eager=True)
+    results = _settled(quality.dq_gold_suite(report(spark, source_dir, p)))
     log_results(warehouse(spark), results, quality.run_id_of(p.run_ts))
     return results
 

@@ -50,7 +50,7 @@ def now_text() -> str:
 
 def land_extract(spark: SparkSession, source_dir: str, contract: TableContract, run_ts: str) -> DataFrame:
     """One extract read from ``<source_dir>/<TABLE>.csv``, declared columns as text plus lineage stamps."""
-    scan = csv_scan(spark, os.path.join(source_dir, contract.file_name))
+    scan = csv_scan(spark, os.path.join(source_dir, contract.file_name), contract.line_breaks)
     return contract_projection(stamp_lineage(scan, run_ts), contract, keep=(INGESTED_AT, SOURCE_FILE))
 
 
@@ -78,8 +78,9 @@ def gold_results(gold_layer) -> DataFrame:
 class RefreshRun:
     """Progress of one run id's attempts, recorded in the store.
 
-    The latest attempt is resumed unless every requested stage of it is done,
-    in which case a new attempt starts.
+    The latest attempt is resumed if what it has done leads up to its first
+    open stage.  If all requested stages are done, or a stage was built before
+    one that it reads, a new attempt runs every stage again.
     """
 
     def __init__(self, store: TableStore, run_id: str, requested=STAGES):
@@ -91,7 +92,9 @@ class RefreshRun:
         latest = attempts[-1] if attempts else 0
         latest_rows = [r for r in rows if r["attempt"] == latest]
         done = {r["stage"] for r in latest_rows if r["state"] == "done"}
-        if latest == 0 or done >= set(requested):
+        begun = [s in {r["stage"] for r in latest_rows} for s in requested]
+        leads_up = begun == sorted(begun, reverse=True)
+        if latest == 0 or done >= set(requested) or not leads_up:
             self.attempt, self.records = latest + 1, []
         else:
             self.attempt, self.records = latest, latest_rows

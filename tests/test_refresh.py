@@ -94,3 +94,12 @@ def test_restart_after_logging_but_before_done(spark, extracts, monkeypatch):
     log = refresh.quality_log(store)
     assert log.count() == 52
     assert log.groupBy("table", "check").count().where(F.col("count") > 1).count() == 0
+
+
+def test_silver_alone_does_not_hide_new_extracts(spark, extracts):
+    store = TableStore(spark, scratch_folder(spark, "test-warehouse"))
+    clean = counts(refresh.daily_refresh(spark, extracts, store))
+    refresh.silver_refresh(spark, store.layer("bronze"), store)
+    run = refresh.RefreshRun(store, refresh.quality.run_id_of(refresh.resolve(spark, None).run_ts))
+    assert run.attempt == 3 and all(run.state(s) == (None, None) for s in refresh.STAGES)
+    assert counts(refresh.daily_refresh(spark, extracts, store)) == clean
