@@ -19,6 +19,8 @@ class TableContract:
     keys: tuple[str, ...]
     # Further columns the source system delivers with the extract (not declared, not landed).
     extras: tuple[str, ...] = ()
+    # Whether a value may hold a line break. Extracts of codes and numbers alone are read in parallel.
+    line_breaks: bool = True
 
     @property
     def schema(self) -> StructType:
@@ -47,6 +49,7 @@ VBEP = TableContract(
     "vbep",
     ("MANDT", "VBELN", "POSNR", "ETENR", "EDATU", "WMENG", "BMENG", "VRKME", "MEINS"),
     ("VBELN", "POSNR", "ETENR"),
+    line_breaks=False,
 )
 VBAP = TableContract(
     "vbap",
@@ -55,14 +58,17 @@ VBAP = TableContract(
     ("VBELN", "POSNR"),
     ("AEDAT",),
 )
-MARC = TableContract("marc", ("MANDT", "MATNR", "WERKS", "DISPO", "PRCTR", "EKGRP", "DISMM"), ("MATNR", "WERKS"))
+MARC = TableContract("marc", ("MANDT", "MATNR", "WERKS", "DISPO", "PRCTR", "EKGRP", "DISMM"), ("MATNR", "WERKS"),
+                     line_breaks=False)
 MARA = TableContract("mara", ("MANDT", "MATNR", "MEINS", "MATKL", "MTART", "SPART"), ("MATNR",), ("ERNAM", "AENAM"))
 MAKT = TableContract("makt", ("MANDT", "MATNR", "SPRAS", "MAKTX"), ("MATNR", "SPRAS"), ("MAKTG",))
-MBEW = TableContract("mbew", ("MANDT", "MATNR", "BWKEY", "VERPR", "STPRS", "BKLAS", "VPRSV"), ("MATNR", "BWKEY"))
+MBEW = TableContract("mbew", ("MANDT", "MATNR", "BWKEY", "VERPR", "STPRS", "BKLAS", "VPRSV"), ("MATNR", "BWKEY"),
+                     line_breaks=False)
 MVKE = TableContract(
-    "mvke", ("MANDT", "MATNR", "VKORG", "VTWEG", "DWERK", "VRKME", "MVGR2"), ("MATNR", "VKORG", "VTWEG")
+    "mvke", ("MANDT", "MATNR", "VKORG", "VTWEG", "DWERK", "VRKME", "MVGR2"), ("MATNR", "VKORG", "VTWEG"),
+    line_breaks=False,
 )
-MARM = TableContract("marm", ("MANDT", "MATNR", "MEINH", "UMREZ", "UMREN"), ("MATNR", "MEINH"))
+MARM = TableContract("marm", ("MANDT", "MATNR", "MEINH", "UMREZ", "UMREN"), ("MATNR", "MEINH"), line_breaks=False)
 CEPC = TableContract(
     "cepc",
     ("MANDT", "PRCTR", "DATBI", "KOKRS", "DATAB", "ABTEI", "NPRCTR", "SPRAS"),

@@ -33,9 +33,12 @@ def csv_scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFra
 
     Empty fields, quoted or not, are NULL; a short record gets NULL for its
     missing fields and surplus fields are dropped.  A leading byte-order mark
-    is not part of the first column's name.
+    is not part of the first column's name.  All parts of a folder need the
+    same header; reading fails at a part whose columns differ or are reordered.
+    Without ``multi_line`` large files are split over tasks.
     """
-    return csv_reader(spark, multi_line=multi_line).csv(path)
+    header = csv_reader(spark, multi_line=multi_line).csv(path).schema
+    return csv_reader(spark, header, multi_line).csv(path)
 
 
 def blanks_for_nulls(df: DataFrame) -> DataFrame:

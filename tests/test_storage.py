@@ -96,3 +96,14 @@ def test_missing_key_column_in_a_parquet_extract_fails(spark):
         contract_projection(read_raw(spark, folder, "vbak", declared_layout=False), VBAK)
     # The declared layout binds by name; a column the file lacks reads as NULL.
     assert read_raw(spark, folder, "vbak").first()["VBELN"] is None
+
+
+def test_csv_parts_with_another_header_fail(spark, tmp_path):
+    import pytest
+
+    from demandlake.sources.csv_files import csv_scan
+
+    for name, text in (("1.csv", "A,B\na1,b1\n"), ("2.csv", "B,A\nb2,a2\n")):
+        (tmp_path / name).write_text(text)
+    with pytest.raises(Exception, match="header"):
+        csv_scan(spark, str(tmp_path)).collect()
