@@ -31,4 +31,4 @@ def zero_padded_label(prefix: str, number: ColumnOrName, width: int) -> Column:
 def digits_as_integer(c: ColumnOrName) -> Column:
     """Text of digits only as ``bigint``; anything else (or too large) is NULL."""
     c = col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))

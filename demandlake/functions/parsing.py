@@ -15,9 +15,9 @@ from pyspark.sql.types import DecimalType
 from demandlake.functions._col import ColumnOrName, col
 
 # Exactly eight digits; the calendar check is left to the strict date parser.
-_ERP_DATE_SHAPE = r"^[0-9]{8}$"
+_ERP_DATE_SHAPE = r"^[0-9]{8}\z"
 # Optional leading sign, digits, optional dot followed by fraction digits.
-_PLAIN_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_erp_date(c: ColumnOrName) -> Column:

@@ -97,18 +97,24 @@ def domain_map(maps: DataFrame, domain: str) -> DataFrame:
     return maps.where(F.col("domain") == domain).select("value", "label")
 
 
-def apply_pseudonym_map(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Replace mapped values of ``column`` by their labels, keeping unmapped values; no-op if absent.
+def apply_pseudonym_map(df: DataFrame, column: str, mapping: DataFrame, unmapped: str = "keep") -> DataFrame:
+    """Replace mapped values of ``column`` by their labels; no-op if the column is absent.
+
+    Values without a label are kept, or become NULL with ``unmapped="null"``,
+    so that an identifier missing from the map is not published in clear.
 
     ``mapping`` has ``(value, label)`` with distinct values, so the left join
     never multiplies rows.
     """
     if column not in df.columns:
         return df
+    if unmapped not in ("keep", "null"):
+        raise ValueError(f"unmapped is 'keep' or 'null', not {unmapped!r}")
+    label = F.col("__label") if unmapped == "null" else F.coalesce(F.col("__label"), F.col(column))
     lookup = mapping.select(F.col("value").alias("__value"), F.col("label").alias("__label"))
     joined = df.join(lookup, df[column] == lookup["__value"], "left")
     return joined.select(
-        *[F.coalesce(F.col("__label"), F.col(c)).alias(c) if c == column else F.col(c) for c in df.columns]
+        *[label.alias(c) if c == column else F.col(c) for c in df.columns]
     )
 
 
@@ -166,10 +172,12 @@ def filter_domains(maps: DataFrame, order_types: Iterable[str]) -> DataFrame:
         F.count(F.lit(1)).alias("size"),
         F.sort_array(F.collect_list(F.when(F.col("domain") == "plant", F.col("label")))).alias("plant_labels"),
     )
-    listed = sizes.select(
-        "domain", "size",
-        F.when(F.col("domain") == "plant", F.col("plant_labels")).alias("labels"),
-    ).where(F.col("domain").isin("plant", "material", "profit_center", "segment"))
+    # Every domain has a row, also one without values.
+    names = F.array(*[F.lit(d) for d in ("plant", "material", "profit_center", "segment")])
+    domains = maps.sparkSession.range(1).select(F.explode(names).alias("domain"))
+    labels = F.coalesce("plant_labels", F.array().cast("array<string>"))
+    listed = domains.join(sizes, "domain", "left").select(
+        "domain", F.coalesce("size", F.lit(0)).cast("bigint").alias("size"), F.when(F.col("domain") == "plant", labels).alias("labels"))
     types = sorted(order_types)
     order_type_row = maps.sparkSession.createDataFrame(
         [("order_type", len(types), types)], "domain string, size bigint, labels array<string>"

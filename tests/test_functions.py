@@ -84,3 +84,12 @@ def test_erp_text_round_trip(spark):
     df = spark.createDataFrame([("20250714",), ("000010",)], "s string")
     assert [r[0] for r in df.select(erp_date_text(parse_erp_date("s"))).collect()] == ["20250714", None]
     assert [r[0] for r in df.select(digits_as_integer("s")).collect()] == [20250714, 10]
+
+
+def test_trailing_line_breaks_are_not_numerals(spark):
+    from demandlake.functions.formatting import digits_as_integer
+    from demandlake.functions.parsing import parse_decimal, parse_erp_date
+
+    row = spark.createDataFrame([("12.5\n", "10\n", "20240131\n")], "a string, b string, c string").select(
+        parse_decimal("a", 3), digits_as_integer("b"), parse_erp_date("c")).first()
+    assert tuple(row) == (None, None, None)

@@ -74,3 +74,11 @@ def test_filter_domains(spark, rewritten):
     assert rows["order_type"]["labels"] == ["ORD-TYPE-A", "ORD-TYPE-B", "ORD-TYPE-C"]
     assert rows["plant"]["labels"] == sorted(rows["plant"]["labels"]) and rows["material"]["labels"] is None
     assert rows["plant"]["size"] == len(rows["plant"]["labels"])
+
+
+def test_empty_domains_and_unmapped_values(spark):
+    maps = spark.createDataFrame([("plant", "x", "PLNT-01")], "domain string, value string, label string")
+    rows = {r["domain"]: r for r in ps.filter_domains(maps, []).collect()}
+    assert len(rows) == 5 and rows["segment"]["size"] == 0 and rows["plant"]["labels"] == ["PLNT-01"]
+    df = spark.createDataFrame([("x",), ("y",)], "c string")
+    assert {r[0] for r in ps.apply_pseudonym_map(df, "c", maps.select("value", "label"), unmapped="null").collect()} == {"PLNT-01", None}
