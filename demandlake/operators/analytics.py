@@ -6,10 +6,13 @@ plant or material is reduced before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.functions.units import converted_quantity, same_unit
+from demandlake.operators.quality import DELIVERY_DATE_FLOOR
 
 
 def demand_by_key_month(report: DataFrame) -> DataFrame:
@@ -125,31 +128,36 @@ def demand_by_key_week(report: DataFrame) -> DataFrame:
     )
 
 
-def order_lead_times(orders: DataFrame) -> DataFrame:
-    """Days from order to requested delivery per plant and order type, over lines with both dates known."""
+def order_lead_times(orders: DataFrame, floor: dt.date = DELIVERY_DATE_FLOOR) -> DataFrame:
+    """Days from order to requested delivery per plant and order type.
+
+    Lines with a missing date, a delivery before ``floor`` or a delivery before
+    the order are dirty: they are counted in ``left_out`` and in nothing else.
+    """
     days = F.datediff("delivery_date", "order_date")
-    known = orders.where(F.col("order_date").isNotNull() & F.col("delivery_date").isNotNull())
-    return known.groupBy("plant", "order_type").agg(
-        F.count(F.lit(1)).alias("lines"),
+    usable = F.coalesce((F.col("delivery_date") >= F.lit(floor)) & (days >= 0), F.lit(False))
+    days = F.when(usable, days)
+    return orders.groupBy("plant", "order_type").agg(
+        F.count(days).alias("lines"),
         F.min(days).alias("min_days"),
         F.round(F.avg(days), 2).alias("avg_days"),
         F.max(days).alias("max_days"),
+        F.count_if(~usable).alias("left_out"),
     )
 
 
 def customer_demand_concentration(report: DataFrame, n: int = 5) -> DataFrame:
     """Per plant, the ``n`` customers with the most base-unit demand and their share of the plant's demand.
 
-    Customer totals are aggregated first and the per-plant limit runs before
-    the shuffle; plant totals come from a separate aggregate (one row per
-    plant), so no window has to hold a whole plant.
+    Demand without a customer counts for the plant but is no customer.  Plant
+    totals are summed from the customer totals, so the report is read once, and
+    the per-plant limit runs before the shuffle.
     """
-    per_customer = report.groupBy("plant", "customer_number").agg(F.sum("quantity_base_uom").alias("quantity_base_uom"))
-    window = Window.partitionBy("plant").orderBy(
-        F.col("quantity_base_uom").desc_nulls_last(), F.col("customer_number").asc_nulls_last()
-    )
-    top = per_customer.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
-    plant_totals = report.groupBy("plant").agg(F.sum("quantity_base_uom").alias("plant_quantity"))
+    customer = F.when(F.trim("customer_number") != "", F.col("customer_number"))
+    per_customer = report.groupBy("plant", customer.alias("customer_number")).agg(F.sum("quantity_base_uom").alias("quantity_base_uom"))
+    window = Window.partitionBy("plant").orderBy(F.col("quantity_base_uom").desc_nulls_last(), "customer_number")
+    top = per_customer.where("customer_number is not null").withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
+    plant_totals = per_customer.groupBy("plant").agg(F.sum("quantity_base_uom").alias("plant_quantity"))
     share = F.when(F.col("plant_quantity") != 0, F.round(F.col("quantity_base_uom") / F.col("plant_quantity"), 6))
     return top.join(plant_totals, ["plant"], "inner").select(
         "plant", "rank", "customer_number", "quantity_base_uom", share.alias("share")

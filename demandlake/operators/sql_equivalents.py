@@ -551,9 +551,11 @@ SELECT "KEY", date_trunc('week', delivery_date)::DATE AS week, count(*)::BIGINT
        count(DISTINCT order_number)::BIGINT AS orders
 FROM report GROUP BY "KEY", date_trunc('week', delivery_date)::DATE""")
 ORDER_LEAD_TIMES_SQL = with_ctes(GOLD_CTES, """
-SELECT plant, order_type, count(*)::BIGINT AS lines, min(delivery_date - order_date)::INTEGER AS min_days,
-       round(avg(delivery_date - order_date), 2)::DOUBLE AS avg_days, max(delivery_date - order_date)::INTEGER AS max_days
-FROM scoped WHERE order_date IS NOT NULL GROUP BY plant, order_type""")
+SELECT plant, order_type, count(days)::BIGINT AS lines, min(days)::INTEGER AS min_days,
+       round(avg(days), 2)::DOUBLE AS avg_days, max(days)::INTEGER AS max_days, (count(*) - count(days))::BIGINT AS left_out
+FROM (SELECT *, CASE WHEN delivery_date >= DATE '2015-01-01' AND delivery_date >= order_date
+                     THEN delivery_date - order_date END AS days FROM scoped)
+GROUP BY plant, order_type""")
 CUSTOMER_DEMAND_CONCENTRATION_SQL = with_ctes(GOLD_CTES, """
 SELECT c.plant, c.rank::INTEGER AS rank, c.customer_number, c.quantity_base_uom,
        CASE WHEN t.plant_quantity <> 0 THEN round(c.quantity_base_uom::DOUBLE / t.plant_quantity, 6) END AS share
@@ -561,7 +563,7 @@ FROM (SELECT plant, customer_number, quantity_base_uom,
              row_number() OVER (PARTITION BY plant ORDER BY quantity_base_uom DESC NULLS LAST,
                                 customer_number ASC NULLS LAST) AS rank
       FROM (SELECT plant, customer_number, sum(quantity_base_uom)::BIGINT AS quantity_base_uom
-            FROM report GROUP BY plant, customer_number)) c
+            FROM report WHERE trim(customer_number) <> '' GROUP BY plant, customer_number)) c
 JOIN (SELECT plant, sum(quantity_base_uom)::BIGINT AS plant_quantity FROM report GROUP BY plant) t
   ON t.plant = c.plant
 WHERE c.rank <= 5""")
