@@ -16,6 +16,8 @@ def spark():
         app_name="demandlake-tests",
         spark__sql__shuffle__partitions="8",
         spark__driver__memory="4g",
+        demandlake__as_of="2025-06-30",
+        demandlake__run_ts="2025-06-30T06:00:00",
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
