@@ -41,29 +41,32 @@ def order(order_number, item, delivery, material, plant, qty, sales_uom, order_t
     return tuple(row[c] for c in ORDER_COLUMNS)
 
 
-def example_silver(spark, profit_centers=True, uom_rows=()) -> SilverTables:
-    """Three order lines over two materials and two plants, with master data for each pair."""
+def example_silver(spark, profit_centers=True, uom_rows=(("MAT-000410", "BOX", D("6"), D("1")),)) -> SilverTables:
+    """A line in boxes, one in a broken quantity, one without a price, and one whose centre has no department."""
+    first, second, third = "ORD-000050010", "ORD-000050011", "ORD-000050012"
     orders = [
-        order("ORD-000001001", "000010", dt.date(2025, 6, 30), "MAT-000001", "PLNT-01", "100", "ST", "ORD-TYPE-A",
-              "CUST-0001"),
-        order("ORD-000001001", "000020", dt.date(2025, 7, 31), "MAT-000002", "PLNT-01", "50", "KG", "ORD-TYPE-A",
-              "CUST-0001"),
-        order("ORD-000001002", "000010", dt.date(2025, 8, 31), "MAT-000001", "PLNT-02", "200", "ST", "ORD-TYPE-B",
-              "CUST-0002"),
+        order(first, "000010", dt.date(2025, 3, 14), "MAT-000410", "PLNT-03", "12", "BOX", "ORD-TYPE-B", "CUST-000077",
+              base_uom="ST"),
+        order(first, "000020", dt.date(2025, 4, 2), "MAT-000555", "PLNT-03", "7.9", "KG", "ORD-TYPE-B", "CUST-000077"),
+        order(second, "000010", dt.date(2025, 5, 20), "MAT-000410", "PLNT-05", "30", "ST", "ORD-TYPE-C", "CUST-000081"),
+        order(third, "000010", dt.date(2025, 5, 21), "MAT-000777", "PLNT-05", "4", "ST", "ORD-TYPE-C", "CUST-000081"),
     ]
     materials = [
-        ("MAT-000001", "PLNT-01", "MRP-001", "PC-0001", "EK1", "PD", "ST", "G1", "FERT", "Product MAT-000001"),
-        ("MAT-000001", "PLNT-02", "MRP-001", "PC-0002", "EK1", "PD", "ST", "G1", "FERT", "Product MAT-000001"),
-        ("MAT-000002", "PLNT-01", "MRP-002", "PC-0001", "EK2", "PD", "KG", "G2", "FERT", "Product MAT-000002"),
+        ("MAT-000410", "PLNT-03", "MRP-031", "PC-0112", "EK7", "PD", "ST", "G4", "HAWA", "Valve"),
+        ("MAT-000555", "PLNT-03", "MRP-032", "PC-0112", "EK7", "VB", "KG", "G5", "ROH", "Resin"),
+        ("MAT-000410", "PLNT-05", "MRP-051", "PC-0240", "EK9", "PD", "ST", "G4", "HAWA", "Valve"),
+        ("MAT-000777", "PLNT-05", "MRP-051", "PC-0300", "EK9", "PD", "ST", "G4", "HAWA", "Gasket"),
     ]
     valuation = [
-        ("MAT-000001", "PLNT-01", D("15.50"), D("15.00"), "4000", "V"),
-        ("MAT-000001", "PLNT-02", D("15.50"), D("15.00"), "4000", "V"),
-        ("MAT-000002", "PLNT-01", D("8.25"), D("8.00"), "3100", "S"),
+        ("MAT-000410", "PLNT-03", D("3.20"), D("3.00"), "7920", "V"),
+        ("MAT-000555", "PLNT-03", D("0.75"), D("0.80"), "3000", "S"),
+        ("MAT-000777", "PLNT-05", D("1.10"), D("1.10"), "7920", "V"),
     ]
+    since, open_end = dt.date(2018, 7, 1), dt.date(9999, 12, 31)
     centers = [
-        ("PC-0001", "SEG-001", "DEPT-A", dt.date(2010, 1, 1), dt.date(9999, 12, 31)),
-        ("PC-0002", "SEG-002", "DEPT-B", dt.date(2010, 1, 1), dt.date(9999, 12, 31)),
+        ("PC-0112", "SEG-014", "SALES-SOUTH", since, open_end),
+        ("PC-0240", "SEG-022", "SALES-NORTH", since, open_end),
+        ("PC-0300", "SEG-022", None, since, open_end),
     ] if profit_centers else []
     return SilverTables(
         orders=spark.createDataFrame(orders, ORDER_SCHEMA),

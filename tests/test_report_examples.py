@@ -9,16 +9,19 @@ from demandlake.operators.silver import SilverTables
 RUN = "2025-06-30T06:00:00"
 
 
-def test_scope_keeps_listed_plant_and_type(spark):
-    rows = demand_report(example_silver(spark), ["PLNT-01"], ["ORD-TYPE-A"], RUN).collect()
-    assert len(rows) == 2
-    first = sorted(rows, key=lambda r: r["order_item"])[0]
-    assert first["KEY"] == "SEG-001PLNT-01MAT-000001"
-    assert first["sk_demand"] == "1550ba5c98a6dcb9c88477aad3e4c23e"
-    assert first["unit_price"] == D("15.5000") and first["valuation_class"] == "4000"
-    assert first["profit_center"] == "PC-0001"  # the material master's, not the item's
-    assert first["_processed_at"] == RUN
-    assert all(isinstance(r["quantity_base_uom"], int) and r["quantity_base_uom"] > 0 for r in rows)
+def test_scope_converts_units_and_takes_master_data(spark):
+    rows = demand_report(example_silver(spark), ["PLNT-03"], ["ORD-TYPE-B"], RUN).collect()
+    boxes, broken = sorted(rows, key=lambda r: r["order_item"])
+    assert boxes["KEY"] == "SEG-014PLNT-03MAT-000410"
+    assert boxes["quantity_base_uom"] == 72 and broken["quantity_base_uom"] == 7
+    assert boxes["unit_price"] == D("3.2000") and boxes["valuation_class"] == "7920"
+    assert boxes["profit_center"] == "PC-0112"  # the material master's, not the item's
+    assert boxes["_processed_at"] == RUN
+
+
+def test_missing_price_stays_and_missing_department_goes(spark):
+    rows = demand_report(example_silver(spark), ["PLNT-05"], None, RUN).collect()
+    assert [(r["material_number"], r["unit_price"]) for r in rows] == [("MAT-000410", None)]
 
 
 def test_unknown_plant_and_missing_profit_centres_give_empty_reports(spark):
@@ -27,7 +30,7 @@ def test_unknown_plant_and_missing_profit_centres_give_empty_reports(spark):
 
 
 def test_report_columns_and_comma_separated_scope(spark):
-    report = demand_report(example_silver(spark), " PLNT-01 , PLNT-02", "ORD-TYPE-A,ORD-TYPE-B", RUN)
+    report = demand_report(example_silver(spark), " PLNT-03 , PLNT-05", "ORD-TYPE-B,ORD-TYPE-C", RUN)
     assert tuple(report.columns) == REPORT_COLUMNS and len(SERVED_COLUMNS) == 25
     assert report.count() == 3
 
@@ -35,7 +38,7 @@ def test_report_columns_and_comma_separated_scope(spark):
 def test_scope_is_exact_text(spark):
     silver = example_silver(spark)
     padded = spark.createDataFrame(
-        [order("ORD-9", "000010", dt.date(2025, 1, 1), "MAT-000001", "PLNT-01 ", "1", "ST", "ORD-TYPE-A", "C")],
+        [order("ORD-9", "000010", dt.date(2025, 1, 1), "MAT-000410", "PLNT-03 ", "1", "ST", "ORD-TYPE-B", "C")],
         ORDER_SCHEMA,
     )
     silver = SilverTables(padded, silver.materials, silver.valuation, silver.uom_conversion, silver.profit_centers)
@@ -43,15 +46,15 @@ def test_scope_is_exact_text(spark):
 
 
 def test_duplicate_ratio_rows_multiply_and_missing_ratio_keeps_quantity(spark):
-    uom = [("MAT-000002", "KG", D("1"), D("4")), ("MAT-000002", "KG", D("1"), D("4"))]
+    uom = [("MAT-000555", "KG", D("1"), D("4")), ("MAT-000555", "KG", D("1"), D("4"))]
     silver = example_silver(spark, uom_rows=uom)
     base = spark.createDataFrame(
-        [order("ORD-7", "000010", dt.date(2025, 1, 1), "MAT-000002", "PLNT-01", "10", "KG", "ORD-TYPE-A", "C",
+        [order("ORD-7", "000010", dt.date(2025, 1, 1), "MAT-000555", "PLNT-03", "10", "KG", "ORD-TYPE-B", "C",
                base_uom="KG"),
-         order("ORD-8", "000010", dt.date(2025, 1, 1), "MAT-000001", "PLNT-01", "9.9", "BOX", "ORD-TYPE-A", "C")],
+         order("ORD-8", "000010", dt.date(2025, 1, 1), "MAT-000410", "PLNT-03", "9.9", "BOX", "ORD-TYPE-B", "C")],
         ORDER_SCHEMA,
     )
-    # MAT-000002's master base unit is KG, so KG orders stay unconverted; make the master ST to convert.
+    # MAT-000555's master base unit is KG, so KG orders stay unconverted; make the master ST to convert.
     materials = silver.materials.replace("KG", "ST", subset=["base_uom"])
     silver = SilverTables(base, materials, silver.valuation, silver.uom_conversion, silver.profit_centers)
     rows = demand_report(silver, None, None, RUN).collect()

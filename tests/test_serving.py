@@ -62,6 +62,13 @@ def test_contract_observation_counts_violations(spark):
     assert observation.get["required_field_violations"] == 0
 
 
+def test_contract_observation_sees_a_missing_field(spark):
+    rows = demand_report(example_silver(spark), None, None, "2025-06-30T06:00:00")
+    broken = rows.withColumn("order_number", F.when(F.col("plant") == "PLNT-03", F.col("order_number")))
+    served, observation = serving.report_contract(broken)
+    assert served.count() == 3 and observation.get["required_field_violations"] == 1
+
+
 def test_summary_of_empty_report(spark):
     empty = demand_report(example_silver(spark), ["PLNT-99"], None, "2025-06-30T06:00:00")
     row = serving.report_summary(empty).first()
@@ -76,11 +83,11 @@ def test_snapshot_reads_stay_on_their_version(spark):
     store = TableStore(spark, scratch_folder(spark, "test-snapshots"))
     first_rows = demand_report(example_silver(spark), None, None, "2025-06-30T06:00:00")
     first = store.overwrite(first_rows, "gold", "demand_rpt")
-    store.overwrite(first_rows.where(F.col("plant") == "PLNT-02"), "gold", "demand_rpt")
-    version, count = serving.snapshot_count(store, plant="PLNT-01", version=first)
+    store.overwrite(first_rows.where(F.col("plant") == "PLNT-05"), "gold", "demand_rpt")
+    version, count = serving.snapshot_count(store, plant="PLNT-03", version=first)
     assert version == first and count.first()["total"] == 2
-    assert serving.snapshot_count(store, plant="PLNT-01")[1].first()["total"] == 0
-    _, rows = serving.snapshot_by_key(store, "SEG-001PLNT-01MAT-000001", version=first)
+    assert serving.snapshot_count(store, plant="PLNT-03")[1].first()["total"] == 0
+    _, rows = serving.snapshot_by_key(store, "SEG-014PLNT-03MAT-000410", version=first)
     assert [r["position"] for r in rows.collect()] == [1]
     with pytest.raises(LookupError):
-        serving.snapshot_by_key(store, "SEG-001PLNT-01MAT-000001")
+        serving.snapshot_by_key(store, "SEG-014PLNT-03MAT-000410")
