@@ -19,17 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.llm.buffers import shingle_hashes, text_chunks, word_hashes
+from demandlake.llm.buffers import mix64, shingle_hashes, text_chunks, word_hashes
 from demandlake.llm.components import components
 from demandlake.llm.tables import settled, sized
 
 WORDS = 5
 THRESHOLD = 0.8
-HASHES, BAND = 128, 4
-"""A pair at the threshold misses every one of the 32 bands with a probability below 1e-7."""
+BANDS, BAND = 32, 5
+HASHES = BANDS * BAND
+"""A pair at the threshold agrees on none of the bands with a probability below 1e-5."""
 
 TOLERANCE = 1e-6
-LOOKS = (32, 64, 128)
+LOOKS = (32, 64, HASHES)
 """Numbers of hashes after which a pair may be dropped."""
 
 BUCKET = 4096
@@ -38,7 +39,7 @@ BUCKET = 4096
 BLOCK_SHINGLES = 1_000_000
 
 _rng = np.random.default_rng(5)
-_LOW, _HIGH = (_rng.integers(1, 2**32, HASHES, dtype=np.uint32) | np.uint32(1) for _ in range(2))
+_LOW, _HIGH, _PLACE = (_rng.integers(1, 2**32, HASHES, dtype=np.uint32) | np.uint32(1) for _ in range(3))
 
 
 def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> dict[int, int]:
@@ -53,7 +54,10 @@ def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) ->
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set id, size, bands and signature of each text; a text without words has no set."""
+    """Set id, size, band keys and signature of each text; a text without words has no set.
+
+    The signature keeps a byte of each hash. Chance agreements of bytes only spare pairs from being dropped.
+    """
     for batch in batches:
         n = len(batch)
         node, size = np.zeros(n, np.int64), np.zeros(n, np.int32)
@@ -69,24 +73,19 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             low, high = sets.astype(np.uint32), (sets >> np.uint64(32)).astype(np.uint32)
             for k in range(HASHES):
                 signature[at, k] = np.minimum.reduceat(low * _LOW[k] + high * _HIGH[k], first)
+        # Hashes of a band by their place in it, and the band by its number.
+        keys = (signature.reshape(n, BANDS, BAND) * _PLACE.reshape(BANDS, BAND).astype(np.uint64) * _SPREAD).sum(axis=2, dtype=np.uint64)
+        keys = mix64(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+        bytes_ = ((signature * np.uint32(0x9E3779B1)) >> np.uint32(24)).astype(np.uint8)
         yield pa.record_batch({
             "doc": batch.column("doc"), "digest": batch.column("digest"),
             "node": pa.array(node, mask=size == 0), "size": pa.array(size),
-            "signature": pa.array([s.tobytes() for s in signature], pa.binary())})
-
+            "bands": pa.ListArray.from_arrays(np.arange(0, n * BANDS + 1, BANDS, dtype=np.int32), keys.ravel()),
+            "signature": pa.array([s.tobytes() for s in bytes_], pa.binary())})
 
-_SIGNATURE_SCHEMA = "digest bigint, node bigint, size int, signature binary"
 
-
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per set and band of its signature."""
-    for batch in batches:
-        node = batch.column("node").to_numpy()
-        parts = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint64).reshape(len(node), HASHES // BAND, BAND // 2)
-        with np.errstate(over="ignore"):
-            key = (parts[:, :, 0] * np.uint64(0x9E3779B97F4A7C15) ^ parts[:, :, 1]) * np.uint64(0xD6E8FEB86659FD93)
-            key += np.arange(HASHES // BAND, dtype=np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-        yield pa.record_batch({"bucket": pa.array(key.ravel().view(np.int64)), "node": pa.array(np.repeat(node, HASHES // BAND))})
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
+_SIGNATURE_SCHEMA = "digest bigint, node bigint, size int, bands array<bigint>, signature binary"
 
 
 def _roots(parent: np.ndarray) -> np.ndarray:
@@ -115,7 +114,7 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     needed, held = least_matches(), None
     def ties(table: pa.Table) -> pa.RecordBatch:
         bucket, node, size = (table.column(c).to_numpy() for c in ("bucket", "node", "size"))
-        signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint32).reshape(len(node), HASHES)
+        signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(node), HASHES)
         parent = np.arange(len(node))
         for distance in range(1, len(node)):
             a = np.flatnonzero(bucket[distance:] == bucket[:-distance])
@@ -196,9 +195,10 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     signed = settled(rows.mapInArrow(_signatures, f"doc {id_type}, {_SIGNATURE_SCHEMA}"))
     first = F.min(F.struct("doc", "digest"))
     sets = settled(signed.where("node is not null").groupBy("node").agg(
-        first.alias("first"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("signature").alias("signature")))
+        first.alias("first"), F.count("*").alias("copies"), F.first("size").alias("size"),
+        F.first("bands").alias("bands"), F.first("signature").alias("signature")))
 
-    banded = sets.select("node", "signature").mapInArrow(_bands, "bucket bigint, node bigint")
+    banded = sets.select("node", F.explode_outer("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("least")).where("n > 1")
     members = settled(banded.join(buckets, "bucket"))
     compared = members.where(F.col("n") <= BUCKET).select("bucket", "node").join(sets.select("node", "size", "signature"), "node")
