@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandlake.llm.tables import settled
+from demandlake.llm.tables import settled, sized
 
 OPENING = "WARC/1.0\r\n"
 CLOSING = "\r\n\r\n"
@@ -38,7 +38,7 @@ def _records(pages: DataFrame, id_col: str, url_col: str, html_col: str, revisit
     # Digests are counted per task before they move, so a payload on a third of all pages is no hot key.
     first = page.where(F.col("length") >= revisit_from).groupBy("digest").agg(F.max("page").alias("original"), F.count("*").alias("n"))
     repeated = settled(first.where("n > 1").select("digest", "original"))
-    rows = page.join(repeated, "digest", "left")
+    rows = page.join(sized(repeated), "digest", "left")
     revisit = (F.col("length") >= revisit_from) & F.col("original").isNotNull() & ~F.col("page").eqNullSafe(F.col("original"))
     name = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     line = lambda key, value: F.concat(F.lit(f"{key}: "), value, F.lit("\r\n"))
