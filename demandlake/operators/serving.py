@@ -9,22 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from demandlake.operators.gold import SERVED_COLUMNS
+from demandlake.operators.gold import LINE_KEY, SERVED_COLUMNS
 from demandlake.operators.ranking import global_positions
 
 REQUIRED_FIELDS = ("sk_demand", "order_number", "order_item", "schedule_line", "material_number", "plant")
 MAX_PAGE_SIZE = 500
 DEFAULT_PAGE_SIZE = 50
+EARLY_ROWS = 10_000
+"""Pages that end by this position are numbered in one task; later ones by a distributed sort."""
 
 
 def report_sort_order() -> list[Column]:
-    """Newest delivery first (unknown dates last), then the line key, so pages are stable."""
-    return [
-        F.col("delivery_date").desc_nulls_last(),
-        F.col("order_number").asc_nulls_last(),
-        F.col("order_item").asc_nulls_last(),
-        F.col("schedule_line").asc_nulls_last(),
-    ]
+    """Newest delivery first (unknown dates last), then the line key, then every other served field.
+
+    A line that matched several unit ratios has several rows with one line key;
+    the other fields give them a fixed order, so pages are stable.
+    """
+    others = [c for c in SERVED_COLUMNS if c not in ("delivery_date", *LINE_KEY)]
+    return [F.col("delivery_date").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in (*LINE_KEY, *others)]]
 
 
 def served_fields(report: DataFrame) -> DataFrame:
@@ -74,18 +76,22 @@ def report_page(report: DataFrame, plant: str | None = None, order_type: str | N
                 key: str | None = None, page: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One page of the filtered report with each row's position and the filtered total.
 
-    The page is a distributed top-(page x size): every partition keeps only
-    its best rows before they meet, so the cost grows with the page number,
-    not with the report.  The total is a scalar subquery of the same query,
-    so page and total are computed over the same input; read from a stored
-    report version (``snapshot_page``), they describe one snapshot.
+    An early page is a distributed top-(page x size): every partition keeps
+    only its best rows before they meet.  A page beyond ``EARLY_ROWS`` is found
+    by a distributed sort instead, so no task holds all rows before it.  The
+    total is a scalar subquery of the same query, so page and total are
+    computed over the same input; read from a stored report version
+    (``snapshot_page``), they describe one snapshot.
     """
     validate_page(page, page_size)
     filtered = filter_report(report, plant, order_type, key)
     first = (page - 1) * page_size
-    top = filtered.orderBy(*report_sort_order()).limit(first + page_size)
-    # At most page x size rows remain, so numbering them in one task is bounded by the request.
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*report_sort_order())).cast("bigint"))
+    if first + page_size <= EARLY_ROWS:
+        top = filtered.orderBy(*report_sort_order()).limit(first + page_size)
+        numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*report_sort_order())).cast("bigint"))
+    else:
+        positioned = global_positions(served_fields(filtered), report_sort_order(), "position")
+        numbered = positioned.where(F.col("position") <= first + page_size)
     total = filtered.select(F.count(F.lit(1))).scalar()
     return numbered.where(F.col("position") > first).select(
         "position", total.alias("total"), *SERVED_COLUMNS
@@ -161,3 +167,8 @@ def snapshot_by_key(store, key: str, version: str | None = None) -> tuple[str, D
     """Every row of one series ``KEY`` in one committed report version; no rows raises ``LookupError``."""
     version, rows = read_snapshot(store, version)
     return version, report_by_key(rows, key)
+
+
+def last_page(report: DataFrame, page_size: int = DEFAULT_PAGE_SIZE, **filters: str | None) -> int:
+    """The number of the last page that has rows, or 1 if no row matches the filters."""
+    return max(1, -(-report_count(report, **filters).first()["total"] // page_size))

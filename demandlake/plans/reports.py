@@ -8,30 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.operators import analytics, audits, serving
+from demandlake.operators.gold import SERVED_COLUMNS
 from demandlake.plans.context import raw_tables, report, scoped_orders, silver_tables
 from demandlake.plans.params import RunParameters
-from demandlake.session import checkpoint_root
+from demandlake.session import checkpoint_root, scratch_folder
+from demandlake.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 
-def _materialised_report(spark: SparkSession, source_dir: str, params: RunParameters | None) -> DataFrame:
-    """The report computed once and checkpointed to the shared folder, for jobs that read it several times."""
-    checkpoint_root(spark)
-    return report(spark, source_dir, params).checkpoint(eager=True)
-
-
 def report_contract(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
     """The 25 served fields of every report row; rows with a NULL required field are counted and logged."""
-    rows = _materialised_report(spark, source_dir, params)
-    violations = rows.agg(
-        F.count_if(F.greatest(*[F.col(c).isNull() for c in serving.REQUIRED_FIELDS]))
-    ).first()[0]
+    checkpoint_root(spark)
+    served, observation = serving.report_contract(report(spark, source_dir, params))
+    # One pass computes the rows, keeps them for the caller and counts the violations.
+    rows = served.checkpoint(eager=True)
+    violations = observation.get["required_field_violations"]
     if violations:
         log.warning("demand report: %d rows with a NULL required field", violations)
     else:
         log.info("demand report: all required fields present")
-    return serving.served_fields(rows)
+    return rows
 
 
 def report_summary(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
@@ -56,11 +53,37 @@ def report_page(spark: SparkSession, source_dir: str, params: RunParameters | No
 
 def report_by_key(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
     """All rows of the busiest series ``KEY`` (most rows, ties to the smallest), newest delivery first."""
-    rows = _materialised_report(spark, source_dir, params)
+    rows = report(spark, source_dir, params)
+    # The first pass computes the KEY column alone; only the series' own rows are written for numbering.
     key = serving.most_frequent_key(rows)
     if key is None:
         raise LookupError("the demand report has no series key")
-    return serving.report_by_key(rows, key)
+    return serving.report_by_key(rows, key, required=False)
+
+
+def stored_report_reads(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
+    """Store the report once, then answer a page, a count and a series lookup from that version.
+
+    ``request`` is ``page`` (the last page of PLNT-01, 500 rows a page),
+    ``count`` (PLNT-01 and ORD-TYPE-A: one row at position 0 without served
+    fields) or ``by_key`` (the busiest series).  ``total`` counts all rows that
+    match the request.
+    """
+    store = TableStore(spark, scratch_folder(spark, "report-reads"))
+    version = store.overwrite(report(spark, source_dir, params), "gold", "demand_rpt", cluster_by=("plant", "KEY"))
+    _, stored = serving.read_snapshot(store, version)
+    last = serving.last_page(stored, serving.MAX_PAGE_SIZE, plant="PLNT-01")
+    _, page = serving.snapshot_page(store, plant="PLNT-01", page=last, page_size=serving.MAX_PAGE_SIZE, version=version)
+    _, count = serving.snapshot_count(store, plant="PLNT-01", order_type="ORD-TYPE-A", version=version)
+    answers = page.withColumn("request", F.lit("page")).unionByName(
+        count.select(F.lit("count").alias("request"), F.lit(0).cast("bigint").alias("position"), "total"),
+        allowMissingColumns=True)
+    key = serving.most_frequent_key(stored)
+    if key is not None:
+        _, series = serving.snapshot_by_key(store, key, version)
+        _, total = serving.snapshot_count(store, key=key, version=version)
+        answers = answers.unionByName(series.select(F.lit("by_key").alias("request"), total.scalar().alias("total"), "*"))
+    return answers.select("request", "position", "total", *SERVED_COLUMNS)
 
 
 def demand_by_key_month(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:

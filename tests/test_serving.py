@@ -5,6 +5,7 @@ from builders import example_silver
 from demandlake.operators import serving
 from demandlake.operators.gold import demand_report
 from demandlake.plans.context import report
+from demandlake.plans.reports import stored_report_reads
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +37,27 @@ def test_pages_cover_the_filtered_report_exactly_once(spark, small_report):
     assert dates == sorted(dates, reverse=True)
 
 
+def test_late_pages_equal_early_ones(spark, small_report, monkeypatch):
+    early = serving.report_page(small_report, page=3, page_size=40).orderBy("position").collect()
+    monkeypatch.setattr(serving, "EARLY_ROWS", 10)
+    late = serving.report_page(small_report, page=3, page_size=40).orderBy("position").collect()
+    assert len(early) == 40 and late == early
+
+
+def test_stored_reads_answer_from_the_whole_report(spark, small_dir, small_report):
+    rows = stored_report_reads(spark, small_dir).collect()
+    of = lambda request: sorted((r for r in rows if r["request"] == request), key=lambda r: r["position"])
+    plant = small_report.where(F.col("plant") == "PLNT-01")
+    matching, key = plant.count(), serving.most_frequent_key(small_report)
+    first = (matching - 1) // 500 * 500
+    assert [r["position"] for r in of("page")] == list(range(first + 1, matching + 1))
+    assert {r["total"] for r in of("page")} == {matching}
+    count, = of("count")
+    assert (count["position"], count["total"], count["KEY"]) == (0, plant.where("order_type = 'ORD-TYPE-A'").count(), None)
+    series = small_report.where(F.col("KEY") == key).count()
+    assert [(r["position"], r["total"], r["KEY"]) for r in of("by_key")] == [(i + 1, series, key) for i in range(series)]
+
+
 def test_page_past_the_end_is_empty(spark, small_report):
     assert serving.report_page(small_report, page=10_000, page_size=500).count() == 0
 
