@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +89,15 @@ def valuation_per_pair(valuation: DataFrame) -> DataFrame:
     return first_per_key(valuation, PAIR, ascending_nulls_last(VALUATION_TIE_ORDER))
 
 
+def master_data_at(silver: SilverTables, plants: str | Iterable[str] | None = DEFAULT_PLANTS) -> SilverTables:
+    """``silver`` with the materials and valuation of the listed plants only, as no scoped order needs others.
+
+    Filtered before one row per pair is chosen, so the plants reach the scans.
+    """
+    listed = F.col("plant").isin(*parse_list(plants, DEFAULT_PLANTS))
+    return replace(silver, materials=silver.materials.where(listed), valuation=silver.valuation.where(listed))
+
+
 def pair_attributes(silver: SilverTables) -> DataFrame:
     """One row per material and plant with the chosen master row and the chosen valuation row.
 
@@ -109,13 +119,13 @@ def attach_master_data(scoped: DataFrame, silver: SilverTables) -> DataFrame:
     The item's own base unit is kept as ``item_base_uom``; its profit centre
     and purchasing group are replaced by the material master's, which decide
     the organisation.  Columns from a lookup that finds nothing are NULL.
-    The large order side meets the per-pair attributes in a single join that
-    sits directly on two shuffles, so adaptive execution can split a hot
-    material-plant pair across tasks.
+    The organisation is attached to the pairs first.  The large order side then
+    meets them in a single join that sits directly on two shuffles, so adaptive
+    execution can split a hot material-plant pair across tasks.
     """
     organisation = silver.profit_centers.select("profit_center", "segment_profit_center", "department")
     orders = scoped.withColumnRenamed("base_uom", "item_base_uom").drop("profit_center", "purchasing_group")
-    return orders.join(pair_attributes(silver), PAIR, "left").join(organisation, ["profit_center"], "left")
+    return orders.join(pair_attributes(silver).join(organisation, ["profit_center"], "left"), PAIR, "left")
 
 
 def require_org_structure(df: DataFrame) -> DataFrame:
@@ -157,7 +167,8 @@ def demand_report(
     audits of the conversion.
     """
     processed_at = iso_text(run_ts or dt.datetime.now(dt.timezone.utc))
-    enriched = require_org_structure(attach_master_data(scope_orders(silver.orders, plants, order_types), silver))
+    scoped = scope_orders(silver.orders, plants, order_types)
+    enriched = require_org_structure(attach_master_data(scoped, master_data_at(silver, plants)))
     converted = with_base_quantity(attach_uom_ratios(enriched, silver.uom_conversion))
     derived = {
         "sk_demand": surrogate_key(*LINE_KEY),

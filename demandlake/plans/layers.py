@@ -127,7 +127,8 @@ def scope_orders(spark: SparkSession, source_dir: str, params: RunParameters | N
 def _attached(spark: SparkSession, source_dir: str, params: RunParameters | None, tables=None) -> DataFrame:
     p = resolve(spark, params)
     tables = tables or silver_tables(spark, source_dir, p)
-    return gold.attach_master_data(gold.scope_orders(tables.orders, p.plants, p.order_types), tables)
+    return gold.attach_master_data(gold.scope_orders(tables.orders, p.plants, p.order_types),
+                                   gold.master_data_at(tables, p.plants))
 
 
 def attach_base_uom(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Shape of the physical plans: no Python in the hot path, no cartesian products, filters at the scan."""
 
+import re
+
 from demandlake.plans.context import report
 from demandlake.operators import serving
 
@@ -12,7 +14,8 @@ def test_report_plan(spark, small_dir):
     text = plan_text(report(spark, small_dir))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert forbidden not in text
-    assert "PushedFilters: [" in text and "In(WERKS" in text
+    # The plants reach the scans of order items, materials at plants and valuation.
+    assert text.count("In(WERKS") >= 2 and "In(BWKEY" in text
 
 
 def test_page_plan_is_a_top_k(spark, small_dir):
@@ -72,7 +75,7 @@ def test_hot_material_plant_pair_is_split(spark):
                                "PLNT-03", "PLNT-04", "PLNT-05", "PLNT-06"], None, "2025-06-30T06:00:00")
         assert len(report.collect()) == 300_000
         plan = report._jdf.queryExecution().executedPlan().toString()
-        assert "SortMergeJoin(skew=true) [material_number" in plan
+        assert re.search(r"SortMergeJoin\(skew=true\) \[material_number#\d+, plant#", plan)
     finally:
         for k, v in previous.items():
             if v is None:
