@@ -235,13 +235,17 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def one_of_each(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with all their columns, one of each class; texts without words all stay."""
+    """The documents with all their columns, one of each class; texts without words all stay.
+
+    Rows are matched with the copies to drop, which are far fewer than those to keep.
+    """
     found = near_copies(documents, id_col, text_col)
-    kept = settled(found.where("lead").groupBy(F.col(id_col).alias("doc"), "digest").agg(
-        F.count("*").alias("n"), F.max("n_links").alias("n_links"))).alias("k")
+    copies = found.groupBy(F.col(id_col).alias("doc"), "digest").agg(
+        F.bool_or("lead").alias("lead"), F.count("*").alias("n"), F.max("n_links").alias("n_links"))
+    copies = settled(copies.where("not lead or n > 1 and n_links > 0").select("doc", "digest", "lead"))
     rows = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("digest")).alias("d")
     same = F.col("d.digest").eqNullSafe(F.col("k.digest")) & F.col("d.doc").eqNullSafe(F.col("k.doc"))
-    matched = rows.join(sized(kept).alias("k"), same).select("row", "d.doc", "d.digest", (F.expr("n > 1 and n_links > 0")).alias("repeated"))
+    matched = rows.join(sized(copies).alias("k"), same, "left").select("row", "d.doc", "d.digest", "lead")
     # Only rows that repeat both id and text move, to leave one of them.
-    once = matched.where("repeated").dropDuplicates(["doc", "digest"])
-    return matched.where("not repeated").union(once).select("row.*")
+    once = matched.where("lead").dropDuplicates(["doc", "digest"])
+    return matched.where("lead is null").union(once).select("row.*")
