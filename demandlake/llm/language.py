@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.llm.buffers import text_chunks
@@ -21,7 +21,7 @@ SPAN = 256
 
 WIDTHS, FILTERS = (2, 3, 4), 16
 TRAIN_PER_LANGUAGE = 1500
-"""Training texts per language, lowest hash of the id first; one window of each is learned from."""
+"""Most training texts per language: hashed into so many places, the lowest hash of each; one window of each is learned from."""
 
 STEPS, BATCH, RATE = 400, 64, 0.01
 UNKNOWN = "und"
@@ -124,8 +124,10 @@ def learn(documents: DataFrame, usable: Column, id_col: str = "doc_id", text_col
     start = F.pmod(draw, F.greatest(F.length(text_col) - SPAN, F.lit(1))).cast("int") + 1
     labelled = documents.where(usable & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(lang_col).alias("lang"), F.col(text_col).substr(start, F.lit(SPAN)).alias("part"), draw.alias("draw"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "part"))
-    rows = labelled.withColumn("rank", rank).where(F.col("rank") <= TRAIN_PER_LANGUAGE).orderBy("lang", "rank").collect()
+    # Every task keeps one text per place before the shuffle, however common a language is.
+    place = F.pmod("draw", F.lit(TRAIN_PER_LANGUAGE)).alias("place")
+    rows = labelled.groupBy("lang", place).agg(F.min(F.struct("draw", "part")).alias("least")).select(
+        "lang", "place", "least.part").orderBy("lang", "place").collect()
     return rows and train([r["part"] for r in rows], [r["lang"] for r in rows]) or None
 
 
