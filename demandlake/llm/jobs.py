@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from demandlake.llm import language, quality
 from demandlake.llm.decontaminate import contamination
+from demandlake.llm.lexical_search import lexical_search
 from demandlake.llm.licenses import license_scan
 from demandlake.llm.mixing import mix_plan
 from demandlake.llm.near_copies import near_copies
 from demandlake.llm.sharding import shard_positions
+from demandlake.llm.similar_vectors import similar_vectors
 from demandlake.llm.top_vectors import top_vectors
 from demandlake.llm.warc import page_records, write_archives
 from demandlake.session import scratch_folder
@@ -86,3 +88,13 @@ def document_language(spark: SparkSession, source_dir: str) -> DataFrame:
     net = language.learn(documents, _part(4) != 2)
     found = language.identified(documents.select("doc_id", "text"), net)
     return found.select("doc_id", F.coalesce(_part(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every vector with its number of near duplicates and the smallest id of its group."""
+    return similar_vectors(table(spark, source_dir, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
