@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.llm.buffers import mix64, shingle_hashes, text_chunks, word_hashes
-from demandlake.llm.components import components
-from demandlake.llm.tables import settled, sized
+from demandlake.llm.components import components, tied
+from demandlake.llm.tables import in_block_pairs, settled, sized
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -33,8 +33,8 @@ TOLERANCE = 1e-6
 LOOKS = (32, 64, HASHES)
 """Numbers of hashes after which a pair may be dropped."""
 
-BUCKET = 4096
-"""Larger buckets are tied together unpruned; the exact check sorts them out."""
+BUCKET = 2048
+"""Sets of a bucket that are compared at a time, with as many others of the same bucket."""
 
 BLOCK_SHINGLES = 1_000_000
 
@@ -88,32 +88,16 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _SIGNATURE_SCHEMA = "digest bigint, node bigint, size int, bands array<bigint>, signature binary"
 
 
-def _roots(parent: np.ndarray) -> np.ndarray:
-    while not np.array_equal(up := parent[parent], parent):
-        parent = up
-    return parent
-
-
-def _tie(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Union of all pairs ``a``, ``b``; every root is the smallest of its tree."""
-    while len(a):
-        ra, rb = parent[a], parent[b]
-        np.minimum.at(parent, np.maximum(ra, rb), np.minimum(ra, rb))
-        parent = _roots(parent)
-        apart = parent[a] != parent[b]
-        a, b = a[apart], b[apart]
-    return parent
-
-
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ties between sets of a bucket that survive the comparison of their signatures.
 
-    Batches arrive sorted by bucket. Pairs are tried at growing distance within
-    the bucket, and only if no tie joins them already.
+    Batches arrive sorted by bucket, or by pair of blocks of a large one. Pairs are tried at growing distance
+    within it, and only if no tie joins them already. In a pair of blocks only sets of different blocks are tried.
     """
     needed, held = least_matches(), None
     def ties(table: pa.Table) -> pa.RecordBatch:
-        bucket, node, size = (table.column(c).to_numpy() for c in ("bucket", "node", "size"))
+        bucket, node, size, part = (table.column(c).to_numpy() for c in ("bucket", "node", "size", "part"))
+        one_block = table.column("one_block").to_numpy()
         signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(len(node), HASHES)
         parent = np.arange(len(node))
         for distance in range(1, len(node)):
@@ -122,16 +106,16 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 break
             b = a + distance
             small, large = np.minimum(size[a], size[b]), np.maximum(size[a], size[b])
-            keep = (parent[a] != parent[b]) & (small >= THRESHOLD * large - 1e-9)
+            keep = (parent[a] != parent[b]) & (small >= THRESHOLD * large - 1e-9) & (one_block[a] | (part[a] != part[b]))
             a, b = a[keep], b[keep]
             done, same = 0, np.zeros(len(a), np.int64)
             for n in LOOKS:
                 same += (signature[a, done:n] == signature[b, done:n]).sum(axis=1)
                 keep, done = same >= needed[n], n
                 a, b, same = a[keep], b[keep], same[keep]
-            parent = _tie(parent, a, b)
-        tied = np.flatnonzero(parent != np.arange(len(node)))
-        return pa.record_batch({"a": pa.array(node[tied]), "b": pa.array(node[parent[tied]])})
+            parent = tied(parent, a, b)
+        moved = np.flatnonzero(parent != np.arange(len(node)))
+        return pa.record_batch({"a": pa.array(node[moved]), "b": pa.array(node[parent[moved]])})
 
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -178,7 +162,7 @@ def _verified(group: pd.DataFrame) -> pd.DataFrame:
         common += present @ present.T
     linked = common >= THRESHOLD * (size[:, None] + size[None, :] - common) - 1e-3
     linked &= (part[:, None] != part[None, :]) if group["i"][0] != group["j"][0] else ~np.eye(n, dtype=bool)
-    parent = _tie(np.arange(n), *np.nonzero(np.triu(linked)))
+    parent = tied(np.arange(n), *np.nonzero(np.triu(linked)))
     return pd.DataFrame({"node": group["node"], "links": linked @ copies, "root": group["node"].to_numpy()[parent]})
 
 
@@ -199,13 +183,12 @@ def near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.first("bands").alias("bands"), F.first("signature").alias("signature")))
 
     banded = sets.select("node", F.explode_outer("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("least")).where("n > 1")
-    members = settled(banded.join(buckets, "bucket"))
-    compared = members.where(F.col("n") <= BUCKET).select("bucket", "node").join(sets.select("node", "size", "signature"), "node")
-    likely = compared.repartition("bucket").sortWithinPartitions("bucket", "node").select("bucket", "node", "size", "signature").mapInArrow(
-        _likely, "a bigint, b bigint")
-    unpruned = members.where(F.col("n") > BUCKET).select(F.col("node").alias("a"), F.col("least").alias("b"))
-    clusters = settled(components(likely.union(unpruned)))
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = in_block_pairs(settled(banded.join(buckets, "bucket")), ["bucket"], BUCKET)
+    compared = members.select(F.xxhash64("bucket", "i", "j").alias("bucket"), "part", F.expr("i = j").alias("one_block"), "node").join(
+        sets.select("node", "size", "signature"), "node")
+    likely = compared.repartition("bucket").sortWithinPartitions("bucket", "node").mapInArrow(_likely, "a bigint, b bigint")
+    clusters = settled(components(likely))
 
     clustered = settled(sets.select("node", "first", "copies", "size").join(clusters, "node"))
     blocks = clustered.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.count("*").alias("sets"))

@@ -27,12 +27,14 @@ def in_block_pairs(entries: DataFrame, keys: list[str], size: int) -> DataFrame:
 
     A group of up to ``size`` rows is one block.  A larger one is dealt into several, and each row is copied to
     every pair that holds its block.  So two rows of one block meet in ``i = j`` and two rows of different blocks
-    in one pair ``i < j``, and no task needs more than two blocks.  ``entries`` need a column ``node``.
+    in one pair ``i < j``, and no task needs more than two blocks.  ``entries`` need a column ``node``; if they have
+    none with the size ``n`` of each row's group, groups are counted.
     """
-    large = settled(entries.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > size))
+    if "n" not in entries.columns:
+        large = settled(entries.groupBy(*keys).agg(F.count("*").alias("n")).where(F.col("n") > size))
+        entries = entries.join(sized(large), keys, "left")
     blocks = F.coalesce(F.ceil(F.col("n") / size), F.lit(1)).cast("int")
-    placed = entries.join(sized(large), keys, "left").withColumn("blocks", blocks).withColumn(
-        "part", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    placed = entries.withColumn("blocks", blocks).withColumn("part", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     return placed.select("*", other).withColumns({"i": F.least("part", "other"), "j": F.greatest("part", "other")}).drop(
         "n", "blocks", "other")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandlake.llm import language, quality
+from demandlake.llm import near_copies as near
 from demandlake.llm.chat import chat_lines
 from demandlake.llm.decontaminate import contamination, without_contaminated
 from demandlake.llm.licenses import license_scan
@@ -94,7 +95,9 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert mix_plan(docs.limit(0)).count() == 0
 
 
-def test_near_copies_match_all_pairs(spark, odd_texts):
+@pytest.mark.parametrize("bucket", [near.BUCKET, 3])
+def test_near_copies_match_all_pairs(spark, odd_texts, monkeypatch, bucket):
+    monkeypatch.setattr(near, "BUCKET", bucket)  # with 3, most buckets are compared in several blocks
     texts = list(odd_texts)
     for g in range(12):
         base = prose(100 + g, 120).split()
