@@ -65,8 +65,12 @@ def active_item_filter(excluded: Sequence[str] = EXCLUDED_ITEM_CATEGORIES):
     return (rejection.isNull() | (rejection == "")) & category.isNotNull() & ~category.isin(*excluded)
 
 
-def conform_order_items(vbap: DataFrame, excluded: Sequence[str] = EXCLUDED_ITEM_CATEGORIES) -> DataFrame:
-    """Active order items with typed quantity, price and value; every version and repeat kept."""
+def conform_order_items(vbap: DataFrame, excluded: Sequence[str] = EXCLUDED_ITEM_CATEGORIES, keep: Sequence[str] = ()
+                        ) -> DataFrame:
+    """Active order items with typed quantity, price and value; every version and repeat kept.
+
+    ``keep`` names further columns of ``vbap`` to carry along.
+    """
     return vbap.where(active_item_filter(excluded)).select(
         F.col("VBELN").alias("order_number"),
         F.col("POSNR").alias("order_item"),
@@ -82,6 +86,7 @@ def conform_order_items(vbap: DataFrame, excluded: Sequence[str] = EXCLUDED_ITEM
         F.col("PRCTR").alias("profit_center"),
         F.col("ARKTX").alias("item_description"),
         F.col("EKGRP").alias("purchasing_group"),
+        *keep,
     )
 
 

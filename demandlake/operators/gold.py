@@ -16,7 +16,7 @@ import datetime as dt
 from collections.abc import Iterable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.contracts import PROCESSED_AT
@@ -151,6 +151,28 @@ def with_base_quantity(df: DataFrame) -> DataFrame:
     )
 
 
+def converted_orders(
+    silver: SilverTables,
+    plants: str | Iterable[str] | None = DEFAULT_PLANTS,
+    order_types: str | Iterable[str] | None = DEFAULT_ORDER_TYPES,
+    require_organisation: bool = True,
+) -> DataFrame:
+    """Scoped orders with their master data and the quantity in base units; all columns of ``silver.orders`` stay."""
+    attached = attach_master_data(scope_orders(silver.orders, plants, order_types), master_data_at(silver, plants))
+    attached = require_org_structure(attached) if require_organisation else attached
+    return with_base_quantity(attach_uom_ratios(attached, silver.uom_conversion))
+
+
+def served_columns(converted: DataFrame, *more: str | Column) -> DataFrame:
+    """The served fields of converted orders, and more of their columns."""
+    derived = {
+        "sk_demand": surrogate_key(*LINE_KEY),
+        "sales_uom": F.col("sales_uom_vbap"),
+        "KEY": business_key("segment_profit_center", "plant", "material_number"),
+    }
+    return converted.select(*[derived.get(c, F.col(c)).alias(c) for c in SERVED_COLUMNS], *more)
+
+
 def demand_report(
     silver: SilverTables,
     plants: str | Iterable[str] | None = DEFAULT_PLANTS,
@@ -167,14 +189,5 @@ def demand_report(
     audits of the conversion.
     """
     processed_at = iso_text(run_ts or dt.datetime.now(dt.timezone.utc))
-    scoped = scope_orders(silver.orders, plants, order_types)
-    enriched = require_org_structure(attach_master_data(scoped, master_data_at(silver, plants)))
-    converted = with_base_quantity(attach_uom_ratios(enriched, silver.uom_conversion))
-    derived = {
-        "sk_demand": surrogate_key(*LINE_KEY),
-        "sales_uom": F.col("sales_uom_vbap"),
-        "KEY": business_key("segment_profit_center", "plant", "material_number"),
-        PROCESSED_AT: F.lit(processed_at),
-    }
-    columns = REPORT_COLUMNS + (("numerator", "denominator") if keep_ratios else ())
-    return converted.select(*[derived.get(c, F.col(c)).alias(c) for c in columns])
+    ratios = ("numerator", "denominator") if keep_ratios else ()
+    return served_columns(converted_orders(silver, plants, order_types), F.lit(processed_at).alias(PROCESSED_AT), *ratios)

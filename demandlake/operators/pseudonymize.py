@@ -52,6 +52,17 @@ DOMAINS = (
     Domain("sales_org", "SORG-", 2, (("mvke", "VKORG"),), (("mvke", "VKORG"),)),
 )
 DOMAIN_BY_NAME = {d.name: d for d in DOMAINS}
+# Identifiers of the order tables, labelled besides the master data's.
+ORDER_DOMAINS = (
+    Domain("order", "ORD-", 9, (("vbak", "VBELN"), ("vbap", "VBELN"), ("vbep", "VBELN")),
+           (("vbak", "VBELN"), ("vbap", "VBELN"), ("vbep", "VBELN"))),
+    Domain("customer", "CUST-", 4, (("vbak", "KUNNR"),), (("vbak", "KUNNR"),)),
+)
+# Order columns that take the labels of a master-data domain, and columns blanked.
+ORDER_TARGETS = (("material", "vbap", "MATNR"), ("plant", "vbap", "WERKS"), ("profit_center", "vbap", "PRCTR"),
+                 ("sales_org", "vbak", "VKORG"))
+BLANKED_ORDERS = ("TELF1", "BNAME", "ERNAM", "BSTNK")
+ORDER_TABLES = ("vbak", "vbap", "vbep")
 MASTER_TABLES = ("mara", "marc", "makt", "mbew", "mvke", "marm", "cepc")
 # Columns replaced by their hash, and personal columns blanked (created when absent, or only when present).
 HASHED_COLUMNS = (("marc", "DISPO"),)
@@ -137,12 +148,14 @@ def generic_descriptions(makt: DataFrame) -> DataFrame:
     return makt.withColumns({"MAKTX": text, "MAKTG": text})
 
 
-def anonymize_master_data(tables: Mapping[str, DataFrame] | object, maps: DataFrame | None = None
-                          ) -> tuple[dict[str, DataFrame], DataFrame]:
+def anonymize_master_data(tables: Mapping[str, DataFrame] | object, maps: DataFrame | None = None,
+                          unmapped: str = "keep") -> tuple[dict[str, DataFrame], DataFrame]:
     """Rewrite the seven master tables consistently; returns the rewritten tables and the maps.
 
     Tables are read as raw exports (NULL as '').  Pass ``maps`` to reuse
     labels from an earlier run; by default they are built from these tables.
+    With ``unmapped="null"`` identifiers without a label become NULL instead of
+    passing through.
     """
     raw = {t: blanks_for_nulls(tables[t]) for t in MASTER_TABLES}
     if maps is None:
@@ -151,7 +164,7 @@ def anonymize_master_data(tables: Mapping[str, DataFrame] | object, maps: DataFr
     for d in DOMAINS:
         mapping = domain_map(maps, d.name)
         for t, c in d.targets:
-            out[t] = apply_pseudonym_map(out[t], c, mapping)
+            out[t] = apply_pseudonym_map(out[t], c, mapping, unmapped)
     for t, c in HASHED_COLUMNS:
         out[t] = hash_column(out[t], c)
     for t, cols in BLANKED_CREATE:
@@ -162,6 +175,22 @@ def anonymize_master_data(tables: Mapping[str, DataFrame] | object, maps: DataFr
     return out, maps
 
 
+def anonymize_order_extracts(tables: Mapping[str, DataFrame] | object, maps: DataFrame) -> dict[str, DataFrame]:
+    """Rewrite headers, items and schedule lines with the labels of ``maps`` (all of ``DOMAINS`` and ``ORDER_DOMAINS``).
+
+    An identifier without a label, '' included, becomes NULL, so none is ever shown in clear.  Item texts are made
+    from the new material number, and contact fields and free references of the headers are blanked.  Order and
+    customer maps grow with the orders; they are joined like any large table.
+    """
+    out = {t: tables[t] for t in ORDER_TABLES}
+    targets = [(d.name, t, c) for d in ORDER_DOMAINS for t, c in d.targets] + list(ORDER_TARGETS)
+    for domain, t, c in targets:
+        out[t] = apply_pseudonym_map(out[t], c, domain_map(maps, domain), unmapped="null")
+    out["vbak"] = blank_columns(out["vbak"], BLANKED_ORDERS)
+    out["vbap"] = out["vbap"].withColumn("ARKTX", F.concat(F.lit("Product "), F.col("MATNR")))
+    return out
+
+
 def filter_domains(maps: DataFrame, order_types: Iterable[str]) -> DataFrame:
     """Filter domains of the report: plant labels and order types listed, every map's size.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ MATERIAL_COLUMNS = (
 )
 
 
-def join_orders(headers: DataFrame, lines: DataFrame, items: DataFrame) -> DataFrame:
+def join_orders(headers: DataFrame, lines: DataFrame, items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Inner-join first schedule lines to active items, then to headers, by exact text.
 
     Lines and items are joined first: both are keyed by order and item and are
@@ -43,12 +44,15 @@ def join_orders(headers: DataFrame, lines: DataFrame, items: DataFrame) -> DataF
     line_items = lines.join(items, ["order_number", "order_item"], "inner")
     joined = line_items.join(headers, ["order_number"], "inner")
     base_uom = F.coalesce(F.col("item_base_uom"), lines["base_uom"]).alias("base_uom")
-    return joined.select(*[base_uom if c == "base_uom" else F.col(c) for c in ORDER_COLUMNS])
+    return joined.select(*[base_uom if c == "base_uom" else F.col(c) for c in ORDER_COLUMNS], *keep)
 
 
-def silver_orders(vbak: DataFrame, vbep: DataFrame, vbap: DataFrame) -> DataFrame:
-    """Typed order rows, one per header, first schedule line and active item that match."""
-    return join_orders(conform_order_headers(vbak), conform_schedule_lines(vbep), conform_order_items(vbap))
+def silver_orders(vbak: DataFrame, vbep: DataFrame, vbap: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed order rows, one per header, first schedule line and active item that match.
+
+    ``keep`` names further columns of ``vbap`` to carry along.
+    """
+    return join_orders(conform_order_headers(vbak), conform_schedule_lines(vbep), conform_order_items(vbap, keep=keep), keep)
 
 
 def silver_materials(marc: DataFrame, mara: DataFrame, makt: DataFrame, language: str = "E") -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from demandlake.operators import pseudonymize as ps
 from demandlake.operators.gold import DEFAULT_ORDER_TYPES
 from demandlake.operators.quality import union_all
+from demandlake.operators.upsert import latest_headers
 from demandlake.plans.context import raw_tables
-from demandlake.session import scratch_folder
+from demandlake.session import checkpoint_root, scratch_folder
 from demandlake.sources.csv_files import blanks_for_nulls, csv_export
 
 # Joins that must give the same row count before and after pseudonymisation:
@@ -61,7 +62,7 @@ def write_pseudonymised(tables: dict[str, DataFrame], maps: DataFrame, target_di
         )
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        futures = [pool.submit(write_table, name) for name in ps.MASTER_TABLES] + [pool.submit(write_domains)]
+        futures = [pool.submit(write_table, name) for name in tables] + [pool.submit(write_domains)]
         for f in futures:
             f.result()
 
@@ -73,6 +74,23 @@ def anonymize_master_data(spark: SparkSession, source_dir: str) -> DataFrame:
     return maps
 
 
+def anonymize_order_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pseudonymise the order extracts and the master data they refer to, and write all of them as CSV.
+
+    Returns every item with its new identifiers, and its customer and sales organisation from the order's header.
+    The written extracts can be shared and land in a daily refresh like the original ones.
+    """
+    raw = raw_tables(spark, source_dir)
+    checkpoint_root(spark)
+    maps = ps.build_pseudonym_maps(raw, ps.DOMAINS + ps.ORDER_DOMAINS).checkpoint()
+    masters, _ = ps.anonymize_master_data(raw, maps, unmapped="null")
+    orders = ps.anonymize_order_extracts(raw, maps)
+    orders = {t: df.checkpoint() for t, df in orders.items()}  # written below and read again for the result
+    write_pseudonymised({**masters, **orders}, maps, scratch_folder(spark, "pseudonymised"))
+    headers = latest_headers(orders["vbak"]).select("VBELN", "KUNNR", "VKORG")
+    return orders["vbap"].join(headers, "VBELN", "left").select("VBELN", "POSNR", "KUNNR", "VKORG", "MATNR", "WERKS", "PRCTR", "ARKTX", "KWMENG")
+
+
 def apply_pseudonym_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """The material-plant table with labelled material, plant and profit centre and hashed MRP controller."""
     tables, _ = pseudonymise(spark, source_dir)
