@@ -10,13 +10,16 @@ refresh that stopped part-way resumes at the stage that did not finish:
 4. record the stage as *done*.
 
 A refresh of a run id whose stages are all done starts a new attempt and
-replaces every layer table again (the log grows by another 52 results).
+replaces every layer table again (the log grows by another 52 results).  A job
+only resumes its own attempts, so a daily refresh always lands the extracts
+itself.  One job at a time may write a store; a second one is refused.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,9 +81,9 @@ def gold_results(gold_layer) -> DataFrame:
 class RefreshRun:
     """Progress of one run id's attempts, recorded in the store.
 
-    The latest attempt is resumed if what it has done leads up to its first
-    open stage.  If all requested stages are done, or a stage was built before
-    one that it reads, a new attempt runs every stage again.
+    The latest attempt is resumed if it was made for the same stages and has
+    not finished them.  Otherwise a new attempt runs every stage again: what
+    another job built may stem from older extracts.
     """
 
     def __init__(self, store: TableStore, run_id: str, requested=STAGES):
@@ -92,9 +95,9 @@ class RefreshRun:
         latest = attempts[-1] if attempts else 0
         latest_rows = [r for r in rows if r["attempt"] == latest]
         done = {r["stage"] for r in latest_rows if r["state"] == "done"}
-        begun = [s in {r["stage"] for r in latest_rows} for s in requested]
-        leads_up = begun == sorted(begun, reverse=True)
-        if latest == 0 or done >= set(requested) or not leads_up:
+        self.requested = ",".join(requested)
+        same_job = all(r.asDict().get("requested") == self.requested for r in latest_rows)
+        if latest == 0 or done >= set(requested) or not same_job:
             self.attempt, self.records = latest + 1, []
         else:
             self.attempt, self.records = latest, latest_rows
@@ -110,8 +113,8 @@ class RefreshRun:
 
     def record(self, stage: str, state: str, checked_at: str) -> None:
         row = self.store.spark.createDataFrame(
-            [(self.run_id, self.attempt, stage, state, checked_at, now_text())],
-            "run_id string, attempt int, stage string, state string, checked_at string, recorded_at string",
+            [(self.run_id, self.attempt, self.requested, stage, state, checked_at, now_text())],
+            "run_id string, attempt int, requested string, stage string, state string, checked_at string, recorded_at string",
         )
         self.store.append(row.coalesce(1), RUNS_LAYER, STAGE_TABLE)
 
@@ -147,6 +150,30 @@ def run_stage(run: RefreshRun, stage: str, write, results) -> bool:
     return True
 
 
+class RefreshRunning(RuntimeError):
+    """Another job is writing the store."""
+
+
+@contextmanager
+def one_at_a_time(store: TableStore, take_over: bool = False):
+    """Hold the store's marker file while a job writes its layers.
+
+    The marker of a job that was killed stays.  Once it is certain that the job
+    is gone, ``take_over`` goes on in its place.
+    """
+    jvm = store.spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(store.root, RUNS_LAYER, "running"))
+    files = marker.getFileSystem(store.spark.sparkContext._jsc.hadoopConfiguration())
+    if take_over:
+        files.create(marker, True).close()
+    elif not files.createNewFile(marker):
+        raise RefreshRunning(f"another refresh is writing {store.root}; if it was killed, run again with take_over=True")
+    try:
+        yield
+    finally:
+        files.delete(marker, False)
+
+
 # Stages --------------------------------------------------------------------------------------------------
 
 
@@ -172,8 +199,9 @@ def bronze_ingest(spark: SparkSession, source_dir: str, store: TableStore, param
     """
     p = resolve(spark, params)
     landed = land_extracts(spark, source_dir, p.run_ts.isoformat(timespec="seconds"))
-    run = RefreshRun(store, quality.run_id_of(p.run_ts), ("bronze",))
-    run_stage(run, "bronze", lambda: write_bronze(store, landed), lambda: bronze_results(store.layer("bronze")))
+    with one_at_a_time(store):
+        run = RefreshRun(store, quality.run_id_of(p.run_ts), ("bronze",))
+        run_stage(run, "bronze", lambda: write_bronze(store, landed), lambda: bronze_results(store.layer("bronze")))
     return layer_counts(store, "bronze", [c.name for c in RAW_CONTRACTS], with_columns=True)
 
 
@@ -181,18 +209,20 @@ def silver_refresh(spark: SparkSession, bronze, store: TableStore, params: RunPa
                    ) -> DataFrame:
     """Conform ``bronze`` (tables by name) into the five silver tables; check, log and count them."""
     p = resolve(spark, params)
-    run = RefreshRun(store, quality.run_id_of(p.run_ts), ("silver",))
-    run_stage(run, "silver", lambda: write_silver(store, bronze, p.as_of),
-              lambda: silver_results(store.layer("silver")))
+    with one_at_a_time(store):
+        run = RefreshRun(store, quality.run_id_of(p.run_ts), ("silver",))
+        run_stage(run, "silver", lambda: write_silver(store, bronze, p.as_of),
+                  lambda: silver_results(store.layer("silver")))
     return layer_counts(store, "silver", SILVER_TABLES)
 
 
 def gold_refresh(spark: SparkSession, store: TableStore, params: RunParameters | None = None) -> DataFrame:
     """Build and store the demand report from the stored silver tables; check, log and summarise it."""
     p = resolve(spark, params)
-    run = RefreshRun(store, quality.run_id_of(p.run_ts), ("gold",))
-    run_stage(run, "gold", lambda: write_gold(store, store.layer("silver"), p),
-              lambda: gold_results(store.layer("gold")))
+    with one_at_a_time(store):
+        run = RefreshRun(store, quality.run_id_of(p.run_ts), ("gold",))
+        run_stage(run, "gold", lambda: write_gold(store, store.layer("silver"), p),
+                  lambda: gold_results(store.layer("gold")))
     return report_summary(store.read("gold", "demand_rpt"))
 
 
@@ -231,14 +261,14 @@ def stored_row_counts(store: TableStore, params: RunParameters) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, source_dir: str, store: TableStore, params: RunParameters | None = None,
-                  stages=STAGES) -> DataFrame:
+                  stages=STAGES, take_over: bool = False) -> DataFrame:
     """CSV extracts to bronze, silver and gold in order, resuming an unfinished attempt of the same run.
 
     ``stages`` limits which stages this invocation may run (in order); the
-    returned table counts need all three layers written.
+    returned table counts need all three layers written.  Only one refresh at a
+    time writes a store; ``take_over`` goes on after one that was killed.
     """
     p = resolve(spark, params)
-    run = RefreshRun(store, quality.run_id_of(p.run_ts), tuple(stages))
     steps = {
         "bronze": (lambda: write_bronze(store, land_extracts(spark, source_dir, p.run_ts.isoformat(timespec="seconds"))),
                    lambda: bronze_results(store.layer("bronze"))),
@@ -246,9 +276,11 @@ def daily_refresh(spark: SparkSession, source_dir: str, store: TableStore, param
                    lambda: silver_results(store.layer("silver"))),
         "gold": (lambda: write_gold(store, store.layer("silver"), p), lambda: gold_results(store.layer("gold"))),
     }
-    for stage in STAGES:
-        if stage in stages:
-            run_stage(run, stage, *steps[stage])
+    with one_at_a_time(store, take_over):
+        run = RefreshRun(store, quality.run_id_of(p.run_ts), tuple(stages))
+        for stage in STAGES:
+            if stage in stages:
+                run_stage(run, stage, *steps[stage])
     return stored_row_counts(store, p)
 
 

@@ -96,10 +96,25 @@ def test_restart_after_logging_but_before_done(spark, extracts, monkeypatch):
     assert log.groupBy("table", "check").count().where(F.col("count") > 1).count() == 0
 
 
-def test_silver_alone_does_not_hide_new_extracts(spark, extracts):
+def test_changed_extracts_reach_the_report_after_a_job_of_its_own(spark, extracts, small_dir):
+    """Bronze is landed alone, then half of the headers go: the daily refresh must not build on the old landing."""
+    changed = scratch_folder(spark, "test-extracts")
+    for c in RAW_CONTRACTS:
+        rows = read_raw(spark, small_dir, c.name)
+        csv_export(rows.where("VBELN like '%1'") if c.name == "vbak" else rows, os.path.join(changed, c.file_name))
+    store = TableStore(spark, scratch_folder(spark, "test-warehouse"))
+    refresh.bronze_ingest(spark, extracts, store)
+    got = counts(refresh.daily_refresh(spark, changed, store))
+    clean = counts(refresh.daily_refresh(spark, changed, TableStore(spark, scratch_folder(spark, "test-warehouse"))))
+    assert got == clean and 0 < got["vbak"] < read_raw(spark, small_dir, "vbak").count()
+
+
+def test_a_second_refresh_is_refused_until_the_first_ends(spark, extracts):
     store = TableStore(spark, scratch_folder(spark, "test-warehouse"))
-    clean = counts(refresh.daily_refresh(spark, extracts, store))
-    refresh.silver_refresh(spark, store.layer("bronze"), store)
-    run = refresh.RefreshRun(store, refresh.quality.run_id_of(refresh.resolve(spark, None).run_ts))
-    assert run.attempt == 3 and all(run.state(s) == (None, None) for s in refresh.STAGES)
-    assert counts(refresh.daily_refresh(spark, extracts, store)) == clean
+    with refresh.one_at_a_time(store):
+        with pytest.raises(refresh.RefreshRunning):
+            refresh.daily_refresh(spark, extracts, store)
+        with refresh.one_at_a_time(store, take_over=True):
+            pass
+    with refresh.one_at_a_time(store):
+        pass
