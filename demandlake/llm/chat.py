@@ -18,9 +18,11 @@ _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool
 
 def violations(value: object, schema: dict, place: str = "") -> list[str]:
     """Where ``value`` breaks a JSON schema of types, required and allowed properties, choices and bounds."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
-        return [f"{place or 'arguments'}: not {kind}"]
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    fits = any(isinstance(value, _TYPES[k]) and (k == "boolean" or not isinstance(value, bool)) for k in kinds)
+    if kinds and not fits:
+        return [f"{place or 'arguments'}: not {' or '.join(kinds)}"]
     found = []
     if "enum" in schema and value not in schema["enum"]:
         found.append(f"{place or 'arguments'}: not a choice")
@@ -39,6 +41,26 @@ def violations(value: object, schema: dict, place: str = "") -> list[str]:
     return found
 
 
+def _no_json(constant: str) -> None:
+    raise ValueError(constant)
+
+
+def _arguments(text: str | None, tool: str, schemas: dict[str, dict]) -> tuple[object, list[str]]:
+    """The arguments of a call and what is wrong with them.
+
+    What can't be written as JSON in UTF-8 stays the text that it was: NaN and infinite numbers, half a surrogate
+    pair, or nesting beyond what Python follows.
+    """
+    try:
+        value = json.loads(text or "{}", parse_constant=_no_json)
+        json.dumps(value, ensure_ascii=False, allow_nan=False).encode()
+        return value, violations(value, schemas[tool]) if tool in schemas else ["unknown tool"]
+    except ValueError:
+        return text, ["arguments: not JSON"]
+    except RecursionError:
+        return text, ["arguments: nested too deeply"]
+
+
 def _line(message: dict, schemas: dict[str, dict]) -> tuple[str, str | None]:
     """The JSON line of a message and what is wrong with its arguments, if it is a call."""
     out, wrong = {k: message[k] for k in ("role", "text") if message[k] is not None}, None
@@ -46,11 +68,7 @@ def _line(message: dict, schemas: dict[str, dict]) -> tuple[str, str | None]:
         out["call_id"] = message["call_id"]
     if message["tool"] is not None:
         out["tool"] = message["tool"]
-        try:
-            out["arguments"] = json.loads(message["arguments"] or "{}")
-            found = violations(out["arguments"], schemas[message["tool"]]) if message["tool"] in schemas else ["unknown tool"]
-        except ValueError:
-            out["arguments"], found = message["arguments"], ["arguments: not JSON"]
+        out["arguments"], found = _arguments(message["arguments"], message["tool"], schemas)
         wrong = "; ".join(found) or None
     return json.dumps(out, sort_keys=True, separators=(",", ":"), ensure_ascii=False), wrong
 
@@ -64,7 +82,9 @@ def chat_lines(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     ``turn`` gives that order: a result that was logged too early moves behind its call.
     ``status`` is ``message``, ``answered``, ``unanswered``, ``invalid`` (see
     ``problem``), ``result`` or ``orphan`` (a result without a call).  Of calls
-    with the same id the earliest counts for the order.
+    with the same id the earliest counts for the order.  Repeated rows are
+    messages of their own, rows without a ``conv_id`` are one conversation, and
+    an empty table gives no lines.
     """
     own = messages.select("conv_id", "turn", "role", "text", "call_id", "tool", "arguments").withColumn(
         "kind", F.when(F.col("tool").isNotNull(), "call").when(F.col("role") == "tool", "result").otherwise("message"))

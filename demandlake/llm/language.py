@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.llm.buffers import text_chunks
+from demandlake.llm.tables import others
 
 SPAN = 256
 """Bytes in a window."""
@@ -134,10 +135,10 @@ def learn(documents: DataFrame, usable: Column, id_col: str = "doc_id", text_col
 def identified(documents: DataFrame, net: Network | None, text_col: str = "text") -> DataFrame:
     """The documents with ``lang_pred`` and ``score`` (0 to 1); a null text or one without a letter is ``und`` with score 0.
 
-    So is every text if there is no network.
+    So is every text if there is no network.  Columns of these names are replaced.
     """
     if net is None:
-        return documents.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return documents.drop("lang_pred", "score").select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     pairs: list = []
 
     @F.arrow_udf("lang_pred string, score double")
@@ -149,5 +150,5 @@ def identified(documents: DataFrame, net: Network | None, text_col: str = "text"
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     rows = documents.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     return rows.select("row", known.alias("known"), guess("text").alias("found")).select(
-        "row.*", F.when(F.col("known"), F.col("found.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
+        *others(documents, "lang_pred", "score"), F.when(F.col("known"), F.col("found.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
         F.when(F.col("known"), F.col("found.score")).otherwise(0.0).alias("score"))

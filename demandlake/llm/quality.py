@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.llm.buffers import text_chunks, word_hashes
+from demandlake.llm.tables import others
 
 SHRINKAGE = 0.1
 TRAIN_ROWS = 20_000
@@ -86,9 +87,12 @@ def learn(documents: DataFrame, labels: DataFrame, usable: Column, id_col: str =
 
 
 def scored(documents: DataFrame, model: Discriminant | None, text_col: str = "text") -> DataFrame:
-    """The documents with a quality ``score`` from 0 to 1; a null text scores as an empty one. Without a model it is 0.5."""
+    """The documents with a quality ``score`` from 0 to 1; a null text scores as an empty one. Without a model it is 0.5.
+
+    A column ``score`` is replaced.
+    """
     if model is None:
-        return documents.select("*", F.lit(0.5).alias("score"))
+        return documents.drop("score").select("*", F.lit(0.5).alias("score"))
     judge = F.arrow_udf(lambda text: pa.array(model.score(statistics(text))), "double")
     rows = documents.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    return rows.select("row", judge("text").alias("score")).select("row.*", "score")
+    return rows.select("row", judge("text").alias("score")).select(*others(documents, "score"), "score")

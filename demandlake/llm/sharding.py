@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandlake.llm.tables import settled
+from demandlake.llm.tables import others, settled
 from demandlake.session import scratch_folder
 
 SLOTS = 8192
@@ -87,14 +87,14 @@ def shard_documents(documents: DataFrame, shards: int, folder: str | None = None
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with all their columns, their ``virtual_slot`` and their ``shard``; rows are not shuffled.
 
-    The map is stored in ``folder`` (by default a new one in the shared checkpoint folder).
+    Columns ``virtual_slot`` and ``shard`` are replaced.  The map is stored in ``folder`` (by default a new one in the shared checkpoint folder).
     """
     spark = documents.sparkSession
     virtual = virtual_slot(F.xxhash64(id_col, text_col), F.lit(1))
     rows = documents.select(F.struct("*").alias("row"), virtual.alias("virtual"), record_size(F.col(text_col)).alias("size"))
     chosen = rebalance(rows, folder or scratch_folder(spark, "slot-map"), shards, version)
     return rows.join(F.broadcast(chosen), F.col("virtual") == F.col("slot")).select(
-        "row.*", F.col("virtual").alias("virtual_slot"), "shard")
+        *others(documents, "virtual_slot", "shard"), F.col("virtual").alias("virtual_slot"), "shard")
 
 
 def shard_positions(documents: DataFrame, shards: int, folder: str | None = None, version: int = 1,

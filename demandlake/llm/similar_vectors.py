@@ -30,7 +30,7 @@ BUCKET = 256
 BLOCK = 1024
 """Vectors of a bucket that are compared at a time, with as many others."""
 
-SKETCH = 128
+SKETCH = 256
 """Signs from which an angle is estimated before a vector travels."""
 
 RARE = 1e-6

@@ -11,6 +11,11 @@ BROADCAST_ROWS = 200_000
 """Tables of narrow rows up to this count are broadcast; larger ones are shuffled."""
 
 
+def others(documents: DataFrame, *new: str) -> list:
+    """The fields of a column ``row`` that holds whole documents, without those that new columns replace."""
+    return [F.col("row").getField(c).alias(c) for c in documents.columns if c not in new]
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, so later steps neither recompute nor change it."""
     checkpoint_root(df.sparkSession)

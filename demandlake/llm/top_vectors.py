@@ -9,7 +9,6 @@ k-th best score.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.llm.tables import settled
+from demandlake.session import scratch_folder
 
 SCALE = 1024
 PIVOTS = 24
@@ -127,6 +127,10 @@ def top_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str =
         asked = _matrix(pa.array([r["x"] for r in own], pa.list_(pa.float64())), width)
         return table.select("vec", "x").mapInArrow(_search(k, np.array([r["vec"] for r in own], np.int64), asked, pivots), schema)
 
+    # One block after the other, so that the driver holds one block of queries however many there are.
+    folder = scratch_folder(vectors.sparkSession, "top-vectors")
+    for block in range(blocks):
+        found(block).write.mode("append").parquet(folder)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    merged = reduce(DataFrame.union, [found(b) for b in range(blocks)])
+    merged = vectors.sparkSession.read.schema(schema).parquet(folder)
     return merged.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows, against plain Python or exact round trips."""
 
 import collections
+import json
 import random
 import re
 import string
@@ -192,3 +193,23 @@ def test_chat_lines_order_and_validate(spark):
     assert [r["status"] for r in got] == ["invalid", "message", "answered", "result", "invalid", "orphan"]
     assert got[2]["line"] == '{"arguments":{"a":2,"b":2},"call_id":"c1","role":"assistant","tool":"add"}'
     assert got[4]["problem"] == "b: missing; a: not integer"
+
+
+def test_chat_arguments_that_are_no_json(spark):
+    # Made-up calls: half a surrogate pair, numbers that JSON lacks, deep nesting, and a schema with two types.
+    texts = ['{"a":"\\ud83d"}', '{"a":NaN}', '{"a":1e999}', "[" * 100_000 + "]" * 100_000, '{"a":null}', '{"a":true}', None]
+    rows = [(1, i, "assistant", None, f"c{i}", "add", t, "x") for i, t in enumerate(texts)]
+    messages = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string, call_id string, tool string, arguments string, line string")
+    schemas = {"add": {"type": "object", "properties": {"a": {"type": ["integer", "null"]}}}}
+    got = chat_lines(messages.union(messages.limit(1)), schemas).orderBy("turn").collect()[1:]
+    assert [r["problem"] for r in got] == ["arguments: not JSON"] * 3 + ["arguments: nested too deeply", None, "a: not integer or null", None]
+    assert [json.loads(r["line"], parse_constant=pytest.fail)["arguments"] for r in got[:3]] == texts[:3]
+    assert chat_lines(messages.limit(0), schemas).count() == 0
+
+
+def test_queries_in_blocks_give_the_same_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    vectors = spark.createDataFrame([(i, list(map(float, rng.normal(0, 0.3, 5)))) for i in range(300)], "vec_id int, embedding array<double>")
+    once = sorted(map(tuple, top_vectors(vectors, F.col("vec_id") % 10 == 0).collect()))
+    monkeypatch.setattr("demandlake.llm.top_vectors.QUERY_BLOCK", 7)
+    assert sorted(map(tuple, top_vectors(vectors, F.col("vec_id") % 10 == 0).collect())) == once and len(once) == 300
