@@ -17,17 +17,17 @@ from demandlake.llm.near_copies import one_of_each
 from demandlake.llm.sharding import shard_documents
 from demandlake.session import scratch_folder
 
-LEAST_LANGUAGE_SCORE = 0.3
-"""With less than this for its best language a document is in none of them."""
+LANGUAGES = ("en",)
+"""The languages to train on; documents in others go."""
 
 
-def in_a_known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a letter and those that no learned language fits; without a labelled text all stay."""
+def in_wanted_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Keep the documents in ``LANGUAGES``, whatever their labels say; without a labelled text to learn from all stay."""
     net = language.learn(docs, F.lit(True))
     if net is None:
         return docs
     found = language.identified(docs.select(F.struct("*").alias("row"), "text"), net).where(
-        F.col("score") >= LEAST_LANGUAGE_SCORE)
+        F.col("lang_pred").isin(*LANGUAGES))
     return found.select("row.*")
 
 
@@ -52,7 +52,7 @@ def in_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 STAGES = [
-    ("language", in_a_known_language),
+    ("language", in_wanted_languages),
     ("near_copies", without_near_copies),
     ("decontamination", without_benchmark_passages),
     ("mix", in_target_mix),
