@@ -89,30 +89,41 @@ def _reachable(candidates: DataFrame) -> DataFrame:
         jump = settled(jump.join(further, ["file", "next"]).select("file", "at", F.col("last").alias("next")))
 
 
-def _from_chain(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Whole records of archives in which a version line stands inside a payload."""
-    order = Window.partitionBy("file").orderBy("block", "row")
+def _off_the_chain(pieces: DataFrame) -> DataFrame:
+    """The pieces that are no record of their own, with the place ``record`` at which their record starts.
+
+    Only lengths move: offsets are added up within each block of a file, and from block to block.  Every record names
+    its successor's offset, and what the chain from the start of the file visits are the records.
+    """
+    lengths = settled(pieces.select("file", "block", "row", "length", "wanted"))
+    size = F.col("length") + len(OPENING)
+    blocks = lengths.groupBy("file", "block").agg(F.sum(size).alias("size"))
+    earlier = blocks.select("file", "block", (F.sum("size").over(Window.partitionBy("file").orderBy("block")) - F.col("size")).alias("earlier"))
     # Each piece follows a version line, but for the empty one before the first.
-    ahead = F.sum(F.col("length") + len(OPENING)).over(order) - F.col("length") - len(OPENING)
-    placed = settled(_pieces(spark, paths).withColumn("at", ahead))
+    within = F.sum(size).over(Window.partitionBy("file", "block").orderBy("row")) - size
+    placed = settled(lengths.withColumn("within", within).join(earlier, ["file", "block"]).select(
+        "file", "block", "row", "length", "wanted", (F.col("earlier") + F.col("within")).alias("at")))
     chain = placed.where("wanted is not null").select("file", "at", (F.col("at") + F.col("wanted") + len(OPENING)).alias("next"))
-    start = _reachable(chain).select("file", "at", F.col("at").alias("record"))
+    records = _reachable(chain).select("file", "at", F.col("at").alias("record"))
+    open_ended = placed.join(records, ["file", "at"], "left").where("length > 0 and (record is null or wanted <> length)")
     owner = F.last("record", ignorenulls=True).over(Window.partitionBy("file").orderBy("at"))
-    owned = placed.join(start, ["file", "at"], "left").withColumn("record", owner).where("record is not null")
-    parts = F.transform(F.array_sort(F.collect_list(F.struct("at", "value"))), lambda p: p["value"])
-    return owned.groupBy("file", "record").agg(F.min_by("head", "at").alias("head"), F.array_join(parts, OPENING).alias("value"))
+    return settled(open_ended.select("file", "block", "row", "at", owner.alias("record")))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """``head`` (the record's header lines) and ``payload`` of every record."""
+    """``head`` (the record's header lines) and ``payload`` of every record; no records if there are none.
+
+    A version line inside a payload starts no record: only those on the chain of records from the start of each file
+    count, and a payload that holds such lines is put together again.
+    """
     pieces = _pieces(spark, [folder])
-    # Where every piece is as long as its own header says, the chain from the start visits them all.
-    torn = pieces.where((F.col("length") > 0) & ~F.col("wanted").eqNullSafe(F.col("length").cast("bigint"))).select("file").distinct()
-    torn = settled(torn)
-    paths = [r["file"] for r in torn.collect()]
-    whole = pieces.where("length > 0").join(F.broadcast(torn), "file", "left_anti").select("head", "value") if paths else (
-        pieces.where("length > 0").select("head", "value"))
-    found = whole.unionByName(_from_chain(spark, paths).select("head", "value")) if paths else whole
+    place, torn = ["file", "block", "row"], _off_the_chain(pieces)
+    found = pieces.where("length > 0").join(sized(torn.select(*place)), place, "left_anti").select("head", "value")
+    if not torn.isEmpty():
+        parts = F.transform(F.array_sort(F.collect_list(F.struct("at", "value"))), lambda p: p["value"])
+        joined = pieces.join(sized(torn.where("record is not null")), place).groupBy("file", "record").agg(
+            F.min_by("head", "at").alias("head"), F.array_join(parts, OPENING).alias("value"))
+        found = found.union(joined.select("head", "value"))
     body = F.expr(f"substring(value, length(head) + {len(CLOSING) + 1}, length(value) - length(head) - {2 * len(CLOSING)})")
     return found.select("head", body.alias("payload"))
 

@@ -148,6 +148,25 @@ def test_archives_survive_records_inside_payloads(spark):
     assert got[5]["payload_digest"] == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
 
 
+def test_archives_of_several_blocks(spark):
+    """Pages of two large files, read in many blocks; one quotes three records, made up for this test, across a block."""
+    quoted = f"{OPENING}WARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nContent-Length: 9000\r\n\r\n" + "z" * 9000
+    html = [prose(i, 900) for i in range(120)]
+    html[50] = quoted * 3
+    pages = spark.createDataFrame([(i, "u", h, "x") for i, h in enumerate(html)], "page_id bigint, url string, html string, value string").coalesce(2)
+    folder, before = scratch_folder(spark, "archives"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    write_archives(pages, folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        records = read_archives(spark, folder)
+        assert records.rdd.getNumPartitions() > 10
+        assert sorted(r["payload"] for r in records.collect()) == sorted(html)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    write_archives(pages.limit(0), empty := scratch_folder(spark, "archives"))
+    assert page_records(spark, empty).count() == 0
+
+
 def test_shards_are_even_gapless_and_stable(spark, odd_texts):
     docs = frame(spark, [*odd_texts, *(prose(i, 40) for i in range(2000))], extra=[(4, "same", "a", "x", 1)] * 900)
     rows = shard_positions(docs, 8).collect()
