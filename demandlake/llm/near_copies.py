@@ -33,7 +33,7 @@ TOLERANCE = 1e-6
 LOOKS = (32, 64, HASHES)
 """Numbers of hashes after which a pair may be dropped."""
 
-BUCKET = 2048
+BUCKET = 512
 """Sets of a bucket that are compared at a time, with as many others of the same bucket."""
 
 BLOCK_SHINGLES = 1_000_000
