@@ -103,8 +103,20 @@ def _off_the_chain(pieces: DataFrame) -> DataFrame:
     within = F.sum(size).over(Window.partitionBy("file", "block").orderBy("row")) - size
     placed = settled(lengths.withColumn("within", within).join(earlier, ["file", "block"]).select(
         "file", "block", "row", "length", "wanted", (F.col("earlier") + F.col("within")).alias("at")))
-    chain = placed.where("wanted is not null").select("file", "at", (F.col("at") + F.col("wanted") + len(OPENING)).alias("next"))
-    records = _reachable(chain).select("file", "at", F.col("at").alias("record"))
+    # Where each piece points to the next, all are reached from the first: only such runs are followed. A run ends
+    # where a pointer leads elsewhere, and another starts at the place it leads to.
+    order = Window.partitionBy("file", "block").orderBy("row")
+    pointed = placed.withColumn("next", F.col("at") + F.col("wanted") + len(OPENING))
+    following = F.lead("at").over(order)
+    elsewhere = settled(pointed.withColumn("following", following).where("next is not null and not next <=> following").select(
+        "file", F.col("next").alias("at"), F.lit(True).alias("target")).distinct())
+    first = F.col("target").isNotNull() | F.col("next").isNull() | ~F.lag("next").over(order).eqNullSafe(F.col("at"))
+    runs = pointed.join(sized(elsewhere), ["file", "at"], "left").withColumn("first", F.when(first, F.col("at"))).withColumn(
+        "run", F.last("first", ignorenulls=True).over(order))
+    runs = settled(runs.where("next is not null").select("file", "at", "next", "run"))
+    chain = runs.groupBy("file", F.col("run").alias("at")).agg(F.max_by("next", "at").alias("next"))
+    reached = _reachable(chain).select("file", F.col("at").alias("run"))
+    records = runs.join(reached, ["file", "run"]).select("file", "at", F.col("at").alias("record"))
     open_ended = placed.join(records, ["file", "at"], "left").where("length > 0 and (record is null or wanted <> length)")
     owner = F.last("record", ignorenulls=True).over(Window.partitionBy("file").orderBy("at"))
     return settled(open_ended.select("file", "block", "row", "at", owner.alias("record")))
