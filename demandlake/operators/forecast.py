@@ -42,8 +42,19 @@ def baseline_forecast(report: DataFrame, start: dt.date, horizon: int = 6) -> Da
     shows up as ``actual``.
     """
     before = 12 + horizon
-    first = dt.date(start.year - (before - start.month + 12) // 12, (start.month - before - 1) % 12 + 1, 1)
-    series = monthly_series(report, first, before + horizon)
+    first = months_earlier(start, before)
+    return simple_forecast(monthly_series(report, first, before + horizon), first, horizon)
+
+
+def months_earlier(month: dt.date, months: int) -> dt.date:
+    """The first day of the month that lies ``months`` before ``month``."""
+    number = month.year * 12 + month.month - 1 - months
+    return dt.date(number // 12, number % 12 + 1, 1)
+
+
+def simple_forecast(series: DataFrame, first: dt.date, horizon: int) -> DataFrame:
+    """``baseline_forecast`` of ``demand`` arrays that start in month ``first``, 12 months and the horizon before the forecast."""
+    before = 12 + horizon
     demand = lambda i: F.element_at("demand", (i + 1).cast("int"))
     error = lambda guess: _total(F.transform(F.sequence(F.lit(12), F.lit(before - 1)), lambda i: F.abs(12 * demand(i) - guess(i))))
     trial_mean, mean = _total(F.slice("demand", 1, 12)), _total(F.slice("demand", horizon + 1, 12))

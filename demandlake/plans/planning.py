@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from demandlake.operators import activity, forecast, history, organisation, reconciliation
+from demandlake.operators import activity, forecast, history, learned_forecast, organisation, reconciliation
 from demandlake.operators.gold import converted_orders
 from demandlake.plans.context import raw_tables, report, silver_tables
 from demandlake.plans.params import RunParameters, resolve
 from demandlake.session import scratch_folder
 
+log = logging.getLogger(__name__)
+
 FORECAST_START = dt.date(2025, 7, 1)
+FORECAST_MONTHS = 6
+LEARNED_FROM = 30
+"""Months of history that the learned forecast reads."""
 CLASSES_FROM = dt.date(2023, 7, 1)
 HISTORY = dt.date(2023, 1, 31), dt.date(2025, 12, 31)
 COMPARED = dt.date(2024, 12, 31), dt.date(2025, 6, 30)
@@ -24,6 +31,31 @@ def baseline_forecast(spark: SparkSession, source_dir: str, params: RunParameter
     return forecast.baseline_forecast(report(spark, source_dir, params), FORECAST_START)
 
 
+def _both_forecasts(spark: SparkSession, source_dir: str, params: RunParameters | None) -> dict[str, DataFrame]:
+    """The learned and the baseline forecast, from monthly series that are stored once."""
+    first, folder = forecast.months_earlier(FORECAST_START, LEARNED_FROM), scratch_folder(spark, "forecast")
+    forecast.monthly_series(report(spark, source_dir, params), first, LEARNED_FROM + FORECAST_MONTHS).write.parquet(folder)
+    series, recent = spark.read.parquet(folder), 12 + FORECAST_MONTHS
+    later = series.select("KEY", F.slice("demand", LEARNED_FROM - recent + 1, recent + FORECAST_MONTHS).alias("demand"))
+    return {
+        "learned": learned_forecast.learned_forecast(series, first, LEARNED_FROM, FORECAST_MONTHS),
+        "baseline": forecast.simple_forecast(later, forecast.months_earlier(FORECAST_START, recent), FORECAST_MONTHS),
+    }
+
+
+def demand_forecast(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
+    """Demand per series and month from July to December 2025, by a model learned from all series; logs its error and the baseline's."""
+    forecasts = _both_forecasts(spark, source_dir, params)
+    for row in learned_forecast.forecast_errors(forecasts).orderBy("model", "month").collect():
+        log.info("%s forecast, %s: squared log error %.3f, of forecasting nothing %.3f", row["model"], row["month"], row["error"], row["zero_error"])
+    return forecasts["learned"]
+
+
+def forecast_errors(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
+    """How far the learned and the baseline forecast were off in each month."""
+    return learned_forecast.forecast_errors(_both_forecasts(spark, source_dir, params))
+
+
 def series_demand_classes(spark: SparkSession, source_dir: str, params: RunParameters | None = None) -> DataFrame:
     """Regularity and value class of every series over the two years to June 2025."""
     return forecast.series_demand_classes(report(spark, source_dir, params), CLASSES_FROM)

@@ -1,11 +1,15 @@
 """Planning jobs against SQL over the odd and the small tables, and against what they promise."""
 
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-
 from demandlake.operators import planning_sql as sql
 from demandlake.operators import pseudonymize as ps
+from demandlake.operators.forecast import monthly_series
+from demandlake.operators.learned_forecast import _levels, fitted_weights, learned_forecast
 from demandlake.plans import masking, planning
 from demandlake.plans.context import raw_tables, report
 from demandlake.sources.csv_files import csv_scan
@@ -84,6 +88,50 @@ def test_later_demand_never_changes_a_forecast(spark, odd_dir):
     assert a == b
 
 
+def test_learned_forecast_beats_the_baseline(spark):
+    """On the middle table: enough series to tell."""
+    errors = planning.forecast_errors(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")).collect()
+    mean = lambda model, name: sum(r[name] for r in errors if r["model"] == model) / 6
+    assert len(errors) == 12
+    assert mean("learned", "error") <= 0.7 * mean("baseline", "error")
+    assert mean("learned", "error") <= 0.95 * mean("learned", "zero_error")
+
+
+def test_learned_forecast_covers_the_baselines_rows_and_ignores_later_demand(spark, odd_dir):
+    got, baseline = planning.demand_forecast(spark, odd_dir), planning.baseline_forecast(spark, odd_dir)
+    same = ["KEY", "month", "actual"]
+    assert multiset(got.select(same).collect()) == multiset(baseline.select(same).collect())
+    assert got.where("forecast is null or forecast < 0").count() == 0
+
+    series = monthly_series(report(spark, odd_dir), dt.date(2023, 1, 1), 36)
+    blind = series.repartition(5, "demand").select("KEY", F.concat(F.slice("demand", 1, 30), F.array_repeat(F.lit(9).cast("bigint"), 6)).alias("demand"))
+    forecasts = lambda df: multiset(learned_forecast(df, dt.date(2023, 1, 1), 30).select("KEY", "month", "forecast").collect())
+    assert forecasts(blind) == forecasts(series) == multiset(got.select("KEY", "month", "forecast").collect())
+
+
+def test_learned_forecast_weights_equal_a_plain_regression(spark):
+    import numpy as np
+
+    # Made-up series: some regular, some rare, one empty.
+    demand = [[(7 * k + m * m) % 50 if (k + m) % (1 + k % 5) == 0 else 0 for m in range(36)] for k in range(40)] + [[0] * 36]
+    df = _levels(spark.createDataFrame([(str(k), d) for k, d in enumerate(demand)], "KEY string, demand array<bigint>"))
+    x, y = [], []
+    for d in demand:
+        level = [round(1000 * np.log1p(q)) for q in d]
+        for start in (24, 18):
+            for at in range(start, start + 6) if any(level[:start + 6]) else ():
+                x.append([1000, *(sum(level[start - n:start]) // n for n in (3, 12, 18)), level[at - 12], 0 if any(level[:start]) else 1000])
+                y.append(level[at])
+    x, y = np.array(x) / 1000, np.array(y) / 1000
+    expected = np.linalg.solve(x.T @ x + 10 * np.eye(6), x.T @ y)
+    assert np.allclose(fitted_weights(df, 30, 6), expected)
+
+
+def test_learned_forecast_of_no_series(spark):
+    empty = spark.createDataFrame([], "KEY string, demand array<bigint>")
+    assert learned_forecast(empty, dt.date(2023, 1, 1), 30).collect() == []
+
+
 def test_shared_extracts_hold_no_original_identifier(spark, odd_dir, monkeypatch):
     """Every written file is searched for the identifiers, and the extracts join as before."""
     folder = masking.scratch_folder(spark, "shared")
