@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from demandlake.contracts import INGESTED_AT, RAW_CONTRACTS, SOURCE_FILE, TableContract
 from demandlake.operators import quality
 from demandlake.operators.gold import demand_report, scope_orders
-from demandlake.operators.projection import contract_projection, stamp_lineage
+from demandlake.operators.projection import contract_projection, file_name_of, stamp_lineage
 from demandlake.operators.serving import report_summary
 from demandlake.operators.silver import SilverTables, build_silver
 from demandlake.plans.checks import LOG_LAYER, LOG_TABLE
@@ -53,8 +53,8 @@ def now_text() -> str:
 
 def land_extract(spark: SparkSession, source_dir: str, contract: TableContract, run_ts: str) -> DataFrame:
     """One extract read from ``<source_dir>/<TABLE>.csv``, declared columns as text plus lineage stamps."""
-    scan = csv_scan(spark, os.path.join(source_dir, contract.file_name), contract.line_breaks)
-    return contract_projection(stamp_lineage(scan, run_ts), contract, keep=(INGESTED_AT, SOURCE_FILE))
+    scan = csv_scan(spark, os.path.join(source_dir, contract.file_name), contract.line_breaks, SOURCE_FILE)
+    return contract_projection(stamp_lineage(scan, run_ts, file_name_of(F.col(SOURCE_FILE))), contract, keep=(INGESTED_AT, SOURCE_FILE))
 
 
 def land_extracts(spark: SparkSession, source_dir: str, run_ts: str,

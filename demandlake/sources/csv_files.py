@@ -2,9 +2,8 @@
 
 Every column is read as text; nothing is inferred.  A quote inside a quoted
 value is written twice, values keep their spaces, and texts such as
-``NA`` or ``null`` stay text.  Quoted values may span lines, which needs
-multi-line parsing: such a file is read by one task, so large extracts should
-arrive as several files (a folder of CSV parts is read in parallel).
+``NA`` or ``null`` stay text.  Quoted values may span lines; large files are
+split over tasks all the same.
 """
 
 from __future__ import annotations
@@ -13,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from demandlake.sources.split_csv import split_csv_scan
+
+OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
+
 
 def csv_reader(spark: SparkSession, schema: StructType | None = None, multi_line: bool = True):
     reader = (
         spark.read.option("header", "true")
-        .option("mode", "PERMISSIVE")
-        .option("escape", '"')
+        .options(**OPTIONS)
         .option("multiLine", "true" if multi_line else "false")
         .option("inferSchema", "false")
     )
@@ -28,17 +30,24 @@ def csv_reader(spark: SparkSession, schema: StructType | None = None, multi_line
     return reader
 
 
-def csv_scan(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, multi_line: bool = True, file_column: str | None = None, split: bool = True) -> DataFrame:
     """A header CSV file or folder, every column text, named by the header.
 
     Empty fields, quoted or not, are NULL; a short record gets NULL for its
     missing fields and surplus fields are dropped.  A leading byte-order mark
     is not part of the first column's name.  All parts of a folder need the
     same header; reading fails at a part whose columns differ or are reordered.
-    Without ``multi_line`` large files are split over tasks.
+    ``file_column`` adds each row's file path under that name.
+
+    Values may hold line breaks, unless ``multi_line`` is off, which saves a
+    shuffle.  A quote inside an unquoted value fails the read; without
+    ``split`` it is kept, but then one task reads a whole file.
     """
     header = csv_reader(spark, multi_line=multi_line).csv(path).schema
-    return csv_reader(spark, header, multi_line).csv(path)
+    if multi_line and split:
+        return split_csv_scan(spark, path, header.names, OPTIONS | {"multiLine": "true"}, file_column)
+    rows = csv_reader(spark, header, multi_line).csv(path)
+    return rows.withColumn(file_column, F.col("_metadata.file_path")) if file_column else rows
 
 
 def blanks_for_nulls(df: DataFrame) -> DataFrame:
