@@ -24,8 +24,9 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     blocks = lines.groupBy(*PLACE).agg(F.sum("odd").alias("sum"))
     earlier = blocks.select(*PLACE, (F.sum("sum").over(Window.partitionBy("file").orderBy("block")) - F.col("sum")).alias("earlier"))
     order = Window.partitionBy(*PLACE).orderBy("row")
+    so_far = F.sum("odd").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     counted = lines.join(earlier, [*PLACE]).select(
-        *PLACE, "row", "value", "odd", (F.col("earlier") + F.sum("odd").over(order) - F.col("odd")).alias("before"),
+        *PLACE, "row", "value", "odd", (F.col("earlier") + so_far - F.col("odd")).alias("before"),
         ((F.col("block") == 0) & (F.row_number().over(order) == 1)).alias("header"))
     # Odd lines open and close the values that span lines, in turns.
     spans = (F.col("before") % 2 == 1) | (F.col("odd") == 1)
@@ -51,12 +52,14 @@ def split_csv_scan(spark: SparkSession, path: str, names: list[str], options: di
     Lines end with LF or CRLF.  Values with quotes, commas or line breaks are quoted, and quotes in them doubled.  A
     value that is never closed fails the read, as do a quote inside an unquoted value and a file with another header.
     """
-    schema = ", ".join(f"`{c.replace('`', '``')}` string" for c in names)
     text = F.regexp_replace(F.when(F.col("header"), F.ltrim("text", F.lit("\ufeff"))).otherwise(F.col("text")), "\r\\z", "")
     stray = F.raise_error(F.concat(F.lit("a quote inside an unquoted value in "), "file"))
+    checked = F.when(opens_inside_a_value(F.col("text")), stray).otherwise(F.col("text"))
+    # Unpacked as a table, each record is parsed once, not once per column. Positions can't clash with other names.
+    schema = ", ".join(f"_{i} string" for i in range(len(names)))
     records = csv_records(spark, path).select("file", "header", text.alias("text")).where("text <> ''").select(
-        "file", "header", F.from_csv(F.when(opens_inside_a_value(F.col("text")), stray).otherwise(F.col("text")), schema, options).alias("row"))
-    fields = [F.col("row").getField(c) for c in names]
+        "file", "header", F.inline(F.array(F.from_csv(checked, schema, options))))
+    fields = [F.col(f"_{i}") for i in range(len(names))]
     same = F.array(*fields).eqNullSafe(F.array(*[F.lit(c) for c in names]))
     other = F.raise_error(F.concat(F.lit("the CSV header differs from the first file's in "), "file")).cast("boolean")
     rows = records.where(F.when(~F.col("header"), True).when(same, False).otherwise(other))
