@@ -2,8 +2,8 @@
 
 Every column is read as text; nothing is inferred.  A quote inside a quoted
 value is written twice, values keep their spaces, and texts such as
-``NA`` or ``null`` stay text.  Quoted values may span lines; large files are
-split over tasks all the same.
+``NA`` or ``null`` stay text.  Quoted values may span lines; on request large
+files are split over tasks all the same.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def csv_reader(spark: SparkSession, schema: StructType | None = None, multi_line
     return reader
 
 
-def csv_scan(spark: SparkSession, path: str, multi_line: bool = True, file_column: str | None = None, split: bool = True) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, multi_line: bool = True, file_column: str | None = None, split: bool = False) -> DataFrame:
     """A header CSV file or folder, every column text, named by the header.
 
     Empty fields, quoted or not, are NULL; a short record gets NULL for its
@@ -39,9 +39,9 @@ def csv_scan(spark: SparkSession, path: str, multi_line: bool = True, file_colum
     same header; reading fails at a part whose columns differ or are reordered.
     ``file_column`` adds each row's file path under that name.
 
-    Values may hold line breaks, unless ``multi_line`` is off, which saves a
-    shuffle.  A quote inside an unquoted value fails the read; without
-    ``split`` it is kept, but then one task reads a whole file.
+    Values may hold line breaks, unless ``multi_line`` is off.  One task then
+    reads a whole file; with ``split`` many do, which takes a shuffle and
+    fails at a quote inside an unquoted value.
     """
     header = csv_reader(spark, multi_line=multi_line).csv(path).schema
     if multi_line and split:

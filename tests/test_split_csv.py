@@ -32,7 +32,7 @@ def test_awkward_values_at_every_split(spark, small_splits, tmp_path, end):
     for part in (0, 1):
         text = end.join(["\ufeffid,left,right"] + [f"{i},{quoted(a)},{quoted(b)}" for i, a, b in rows[part::2]])
         (tmp_path / f"{part}.csv").write_bytes((text + end * (1 + part)).encode())
-    got = csv_scan(spark, str(tmp_path), file_column="path")
+    got = csv_scan(spark, str(tmp_path), file_column="path", split=True)
     assert got.columns == ["id", "left", "right", "path"]
     assert multiset(got.drop("path").collect()) == multiset(rows)
     assert {(int(r["id"]) % 2, r["path"][-5:]) for r in got.collect()} == {(0, "0.csv"), (1, "1.csv")}
@@ -41,7 +41,7 @@ def test_awkward_values_at_every_split(spark, small_splits, tmp_path, end):
 def test_short_and_long_records(spark, small_splits, tmp_path):
     lines = ["a,b,c"] + ['1', '2,"x\ny"', "3,4,5,6", ",,", '"",,7', ""] * 200
     (tmp_path / "t.csv").write_text("\n".join(lines))
-    got = multiset(csv_scan(spark, str(tmp_path)).collect())
+    got = multiset(csv_scan(spark, str(tmp_path), split=True).collect())
     assert got == multiset(csv_scan(spark, str(tmp_path), split=False).collect()) and sum(got.values()) == 1000
 
 
@@ -49,7 +49,7 @@ def test_item_extract_is_read_by_many_tasks(spark, small_splits, odd_dir):
     items = raw_tables(spark, odd_dir)["vbap"].withColumn("ARKTX", F.concat("ARKTX", F.lit('\n"note"')))
     path = scratch_folder(spark, "split-csv")
     csv_export(items, path, single_file=True)
-    got = csv_scan(spark, path)
+    got = csv_scan(spark, path, split=True)
     assert multiset(got.collect()) == multiset(csv_scan(spark, path, split=False).collect()) and got.count() == items.count()
     assert spark.read.text(path).rdd.getNumPartitions() > 10
 
@@ -62,5 +62,5 @@ def test_broken_files_fail(spark, small_splits, tmp_path):
         (folder / "1.csv").write_text(good)
         (folder / "2.csv").write_text(text)
         with pytest.raises(Exception, match=message):
-            csv_scan(spark, str(folder)).collect()
+            csv_scan(spark, str(folder), split=True).collect()
     assert csv_scan(spark, str(tmp_path / "unquoted"), split=False).where("a = '5\"'").count() == 1
