@@ -2,8 +2,14 @@
 
 import re
 
-from demandlake.plans.context import report
+import pytest
+
 from demandlake.operators import serving
+from demandlake.plans import checks, refresh
+from demandlake.plans.context import report, silver_tables
+from demandlake.plans.params import RunParameters
+from demandlake.session import shared_clustering
+from demandlake.sources.raw import RawTables
 
 
 def plan_text(df):
@@ -18,6 +24,24 @@ def test_report_plan(spark, small_dir):
     assert text.count("In(WERKS") >= 2 and "In(BWKEY" in text
 
 
+def all_checks(spark, source_dir):
+    params = RunParameters.from_session(spark)
+    return checks.all_suites(RawTables(spark, source_dir), params.as_of, params.run_ts, params)
+
+
+@pytest.mark.parametrize("job", [checks.dq_positive, all_checks, refresh.table_row_counts_job])
+def test_growing_tables_are_not_broadcast(spark, small_dir, job):
+    """Only profit centres may be gathered on the driver, however small the other tables' files are."""
+    joins = re.findall(r"BroadcastHashJoin \[(\w+)#", plan_text(job(spark, small_dir)))
+    assert set(joins) <= {"profit_center"}
+
+
+def test_orders_are_shuffled_once(spark, small_dir):
+    orders = silver_tables(spark, small_dir).orders
+    with shared_clustering(spark):
+        assert plan_text(orders).count("Exchange hashpartitioning") == 3
+
+
 def test_page_plan_is_a_top_k(spark, small_dir):
     page = serving.report_page(report(spark, small_dir), plant="PLNT-02", page=3, page_size=50)
     text = plan_text(page)
