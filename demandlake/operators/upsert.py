@@ -9,6 +9,8 @@ order, and an exact repeat collapses into one row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,20 +27,24 @@ def version_order() -> list[Column]:
     return [parse_erp_date("AEDAT").desc_nulls_last()] + [F.col(c).asc_nulls_last() for c in others + ["AEDAT"]]
 
 
-def latest_versions(items: DataFrame) -> DataFrame:
-    """One row per item: its latest version."""
-    return first_per_key(items.select(*ITEM_COLUMNS), ITEM_KEY, version_order()).select(*ITEM_COLUMNS)
+def latest_versions(items: DataFrame, block: Sequence[str] = ()) -> DataFrame:
+    """One row per item: its latest version.
+
+    ``block`` names columns that follow from the order number.  Rows dealt out by them are not shuffled again.
+    """
+    columns = [*ITEM_COLUMNS, *block]
+    return first_per_key(items.select(*columns), [*block, *ITEM_KEY], version_order()).select(*columns)
 
 
-def latest_headers(vbak: DataFrame) -> DataFrame:
+def latest_headers(vbak: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     """One header per order: the one changed last, then the first by its columns (NULL last)."""
     order = [parse_erp_date("AEDAT").desc_nulls_last()] if "AEDAT" in vbak.columns else []
-    return first_per_key(vbak, VBAK.keys, order + ascending_nulls_last([c for c in vbak.columns if c not in VBAK.keys]))
+    return first_per_key(vbak, [*block, *VBAK.keys], order + ascending_nulls_last([c for c in vbak.columns if c not in VBAK.keys]))
 
 
-def single_lines(vbep: DataFrame) -> DataFrame:
+def single_lines(vbep: DataFrame, block: Sequence[str] = ()) -> DataFrame:
     """One row per schedule line: the first by its columns (NULL last)."""
-    return first_per_key(vbep, VBEP.keys, ascending_nulls_last([c for c in vbep.columns if c not in VBEP.keys]))
+    return first_per_key(vbep, [*block, *VBEP.keys], ascending_nulls_last([c for c in vbep.columns if c not in VBEP.keys]))
 
 
 def version_periods(vbap: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The demand report kept current from batches of changed order extracts.
 
-Orders are filed in blocks of successive order numbers, one Parquet partition each.  A batch only reads and replaces
+Orders are filed in blocks of successive order numbers.  A batch only reads and replaces
 the blocks that hold its orders, and within them only the report rows of those orders change.  New and changed orders
 are mostly recent ones, so a day's batch touches few blocks however long the history is.
 
@@ -9,10 +9,10 @@ latest version, a repeated header or schedule line counts once, and an item may
 
 A batch is applied in two steps, so a stop at any moment loses nothing:
 
-1. The next contents of all touched blocks are written to a folder of their own, and the batch is listed as prepared.
-2. The blocks are replaced by those contents, and the batch is listed as applied.
+1. The next version of all touched blocks is written beside the current one, and the batch is listed as prepared.
+2. The names of the blocks' current versions are replaced, and the batch is listed as applied.
 
-After a stop in step 2 the next call first repeats that step, which needs nothing but the prepared folder.
+After a stop in step 2 the next call first repeats that step, which needs nothing but the prepared names.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ from demandlake.operators.gold import REPORT_COLUMNS, demand_report
 from demandlake.operators.silver import SilverTables, build_silver, silver_orders
 from demandlake.operators.upsert import ITEM_COLUMNS, latest_headers, latest_versions, single_lines
 from demandlake.plans.params import RunParameters
-from demandlake.session import checkpoint_root
+from demandlake.session import checkpoint_root, shared_clustering
 
-BLOCK = "order_block"
+BLOCK, VERSION = "order_block", "version"
 ORDER_TABLES: tuple[TableContract, ...] = (VBAK, VBEP, VBAP)
 BATCHES = "batch_id string, state string, folder string"
 
@@ -76,8 +76,24 @@ class IncrementalReport:
                 return self._empty(schema)
             raise
 
-    def _blocks(self, folder: str, table: str) -> DataFrame:
-        return self._read(os.path.join(folder, table), StructType([*self.schemas[table], StructField(BLOCK, StringType())]))
+    def _versions(self, folder: str, table: str) -> DataFrame:
+        """The version of each block that ``folder`` names: the current one under ``root``, or a prepared one."""
+        return self._read(os.path.join(folder, table), f"{VERSION} string, {BLOCK} string")
+
+    def _blocks(self, folder: str, table: str, blocks: list[str] | None = None) -> DataFrame:
+        """The rows of all blocks, or of the given ones, in the versions that ``folder`` names."""
+        versions = self._versions(folder, table)
+        named = (versions if blocks is None else versions.where(F.col(BLOCK).isin(blocks))).collect()  # one row per block
+        schema = StructType([*self.schemas[table], StructField(VERSION, StringType()), StructField(BLOCK, StringType())])
+        if not named:
+            return self._empty(schema).drop(VERSION)
+        top = self._contents(table)
+        paths = [os.path.join(top, f"{VERSION}={v}") for v in sorted({r[VERSION] for r in named})]
+        rows = self.spark.read.schema(schema).option("basePath", top).parquet(*paths)
+        return rows.where(F.concat(VERSION, BLOCK).isin([r[VERSION] + r[BLOCK] for r in named])).drop(VERSION)
+
+    def _contents(self, table: str) -> str:
+        return os.path.join(self.root, "contents", table)
 
     def _block(self) -> F.Column:
         """The leading letter keeps block names text, whatever the order numbers look like."""
@@ -116,33 +132,38 @@ class IncrementalReport:
         return True
 
     def _prepare(self, folder: str, extracts: dict[str, DataFrame]) -> None:
-        """Write the next contents of every block that the batch touches."""
+        """Write the next version of every block that the batch touches."""
         incoming = {t: df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in self.schemas[t].names])
                     for t, df in extracts.items()}
         numbers = [df.select("VBELN", self._block().alias(BLOCK)) for df in incoming.values()]
         touched = numbers[0]
         for more in numbers[1:]:
             touched = touched.union(more)
-        touched = touched.distinct()
-        blocks = [r[BLOCK] for r in touched.select(BLOCK).distinct().collect()]  # at most one per partition
+        checkpoint_root(self.spark)
+        touched = touched.where("VBELN is not null").distinct().checkpoint()
+        blocks = [r[BLOCK] for r in touched.select(BLOCK).distinct().collect()]
         for table, rows in incoming.items():
-            current = self._blocks(self.root, table).where(F.col(BLOCK).isin(blocks)).drop(BLOCK)
-            self._write(CURRENT[table](current.union(rows)).withColumn(BLOCK, self._block()), folder, table)
+            both = self._blocks(self.root, table, blocks).unionByName(rows.where("VBELN is not null").withColumn(BLOCK, self._block()))
+            self._add(CURRENT[table](both.repartition(BLOCK), [BLOCK]), blocks, folder, table)
         if self.masters is None:
             return
 
         def contents(table: str) -> DataFrame:
             """The touched orders' current rows, this batch included."""
-            source = self._blocks(folder if table in incoming else self.root, table)
-            return source.where(F.col(BLOCK).isin(blocks)).drop(BLOCK).join(touched.select("VBELN"), "VBELN", "left_semi")
+            source = self._blocks(folder if table in incoming else self.root, table, blocks)
+            return source.drop(BLOCK).join(touched.select("VBELN"), "VBELN", "left_semi")
 
         fresh = self._fresh_report({t.name: contents(t.name) for t in ORDER_TABLES}).withColumn("VBELN", F.col("order_number"))
-        kept = self._blocks(self.root, "report").where(F.col(BLOCK).isin(blocks) & F.col("order_number").isNotNull()).join(
-            touched.select(F.col("VBELN").alias("order_number")), "order_number", "left_anti")
-        # An empty row stands in every touched block, so that a block is replaced even when its last report row goes.
-        marks = self.spark.createDataFrame([(b,) for b in blocks], f"{BLOCK} string")
-        rows = fresh.withColumn(BLOCK, self._block()).drop("VBELN").unionByName(kept).unionByName(marks, allowMissingColumns=True)
-        self._write(rows, folder, "report")
+        kept = self._blocks(self.root, "report", blocks).join(touched.select(F.col("VBELN").alias("order_number")), "order_number", "left_anti")
+        rows = fresh.withColumn(BLOCK, self._block()).drop("VBELN").unionByName(kept)
+        self._add(rows.repartition(BLOCK), blocks, folder, "report")
+
+    def _add(self, rows: DataFrame, blocks: list[str], folder: str, table: str) -> None:
+        """Write ``rows``, dealt out by block, as a new version of ``blocks`` and name it in ``folder``."""
+        version = f"v{uuid.uuid4().hex}"  # the letter keeps it text
+        with shared_clustering(self.spark):
+            rows.write.partitionBy(BLOCK).parquet(os.path.join(self._contents(table), f"{VERSION}={version}"))
+        self._write(self.spark.createDataFrame([(version, b) for b in blocks], f"{VERSION} string, {BLOCK} string"), folder, table)
 
     def _fresh_report(self, orders: dict[str, DataFrame]) -> DataFrame:
         silver = silver_orders(orders["vbak"], orders["vbep"], orders["vbap"])
@@ -150,12 +171,12 @@ class IncrementalReport:
         return demand_report(replace(self.masters, orders=silver), p.plants, p.order_types, p.run_ts).select(*REPORT_COLUMNS)
 
     def _write(self, rows: DataFrame, folder: str, table: str) -> None:
-        """Replace the blocks that ``rows`` belong to, one file each."""
-        rows.repartition(BLOCK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(os.path.join(folder, table))
+        """Replace the version names of the blocks in ``rows``."""
+        rows.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(os.path.join(folder, table))
 
     def _publish(self, batch_id: str, folder: str) -> None:
         for table in self.schemas:
-            rows = self._blocks(folder, table)
+            rows = self._versions(folder, table)
             if not rows.isEmpty():
                 self._write(rows, self.root, table)
         self._list(batch_id, "applied", folder)

@@ -74,3 +74,12 @@ def test_a_stopped_batch_is_finished_and_rejected_items_leave(spark, small_dir,
     after = {r["order_number"] for r in restarted.report.collect()}
     assert after == set(before["order_number"]) - gone and gone
     assert restarted.states()["second"][0] == "applied" and not restarted.apply("second", vbap=rejected)
+
+
+def test_rows_are_stored_once(spark, small_dir):
+    """A batch writes its rows once; preparing and applying it only writes the names of versions."""
+    root, vbap = scratch_folder(spark, "incremental"), RawTables(spark, small_dir)["vbap"]
+    current = IncrementalReport(spark, root)
+    current.apply("first", vbap=vbap)
+    files = spark.read.option("recursiveFileLookup", "true").option("mergeSchema", "true").parquet(root)
+    assert files.where("VBELN is not null").count() == current.table("vbap").count() == latest_versions(vbap).count()
