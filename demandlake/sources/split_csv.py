@@ -56,11 +56,10 @@ def split_csv_scan(spark: SparkSession, path: str, names: list[str], options: di
     stray = F.raise_error(F.concat(F.lit("a quote inside an unquoted value in "), "file"))
     checked = F.when(opens_inside_a_value(F.col("text")), stray).otherwise(F.col("text"))
     # Unpacked as a table, each record is parsed once, not once per column. Positions can't clash with other names.
-    schema = ", ".join(f"_{i} string" for i in range(len(names)))
-    records = csv_records(spark, path).select("file", "header", text.alias("text")).where("text <> ''").select(
-        "file", "header", F.inline(F.array(F.from_csv(checked, schema, options))))
-    fields = [F.col(f"_{i}") for i in range(len(names))]
-    same = F.array(*fields).eqNullSafe(F.array(*[F.lit(c) for c in names]))
+    row = F.from_csv(checked, ", ".join(f"_{i} string" for i in range(len(names))), options)
+    # Headers are compared before that: from a filter on all columns, the optimizer would derive one for each set of renamed columns.
+    same = row.eqNullSafe(F.struct(*[F.lit(c).alias(f"_{i}") for i, c in enumerate(names)]))
     other = F.raise_error(F.concat(F.lit("the CSV header differs from the first file's in "), "file")).cast("boolean")
-    rows = records.where(F.when(~F.col("header"), True).when(same, False).otherwise(other))
-    return rows.select(*[f.alias(c) for f, c in zip(fields, names)], *([F.col("file").alias(file_column)] if file_column else []))
+    records = csv_records(spark, path).select("file", "header", text.alias("text")).where("text <> ''")
+    rows = records.where(F.when(~F.col("header"), True).when(same, False).otherwise(other)).select("file", F.inline(F.array(row)))
+    return rows.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(names)], *([F.col("file").alias(file_column)] if file_column else []))

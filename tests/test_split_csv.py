@@ -54,6 +54,14 @@ def test_item_extract_is_read_by_many_tasks(spark, small_splits, odd_dir):
     assert spark.read.text(path).rdd.getNumPartitions() > 10
 
 
+def test_wide_tables_are_compared_at_once(spark, odd_dir):
+    """Comparing used to keep the optimizer busy without end, as it took twice as long with each further column."""
+    path = scratch_folder(spark, "split-csv")
+    csv_export(raw_tables(spark, odd_dir)["vbap"], path)
+    got, want = csv_scan(spark, path, split=True), csv_scan(spark, path)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_broken_files_fail(spark, small_splits, tmp_path):
     good, bad = "a,b\n" + "1,2\n" * 1000, {"header": "b,a\n1,2\n", "no end": 'a,b\n1,"2\n', "unquoted": 'a,b\n5",2\n7",2\n'}
     for message, text in bad.items():
