@@ -5,6 +5,7 @@ import re
 import pytest
 
 from demandlake.operators import serving
+from demandlake.operators.gold import scope_orders
 from demandlake.plans import checks, refresh
 from demandlake.plans.context import report, silver_tables
 from demandlake.plans.params import RunParameters
@@ -29,13 +30,31 @@ def all_checks(spark, source_dir):
     return checks.all_suites(RawTables(spark, source_dir), params.as_of, params.run_ts, params)
 
 
-@pytest.mark.parametrize("job", [checks.dq_positive, all_checks, refresh.table_row_counts_job])
+def all_counts(spark, source_dir):
+    """The counts of all tables as one plan."""
+    params, silver, rows = RunParameters.from_session(spark), silver_tables(spark, source_dir), report(spark, source_dir)
+    scoped = scope_orders(silver.orders, params.plants, params.order_types)
+    return refresh.table_row_counts(RawTables(spark, source_dir), silver, scoped, rows)
+
+
+@pytest.mark.parametrize("job", [checks.dq_positive, all_checks, all_counts, refresh.table_row_counts_job])
 def test_growing_tables_are_not_broadcast(spark, small_dir, job):
     """Only profit centres may be gathered on the driver, however small the other tables' files are."""
     joins = re.findall(r"BroadcastHashJoin \[(\w+)#", plan_text(job(spark, small_dir)))
     assert set(joins) <= {"profit_center"}
 
 
+def test_each_table_is_checked_and_counted_by_its_own_job(spark, small_dir, monkeypatch):
+    """What is logged or returned only puts finished results together, so no plan spans all tables."""
+    results = []
+    monkeypatch.setattr(checks, "log_results", lambda store, df, *stamps: results.append(df))
+    checks.build_quality_log(spark, small_dir)
+    results.append(refresh.table_row_counts_job(spark, small_dir))
+    assert [df.count() for df in results] == [52, 52, 17]
+    for df in results:
+        assert not re.search("FileScan|Exchange|Join", plan_text(df))
+
+
 def test_orders_are_shuffled_once(spark, small_dir):
     orders = silver_tables(spark, small_dir).orders
     with shared_clustering(spark):
