@@ -29,7 +29,7 @@ def contract_projection(df: DataFrame, contract: TableContract, keep: tuple[str,
 
 def file_name_of(path: Column) -> Column:
     """Last path segment of a file URI."""
-    return F.regexp_extract(path, r"([^/]+)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def stamp_lineage(df: DataFrame, run_ts: str, source_file: Column | str | None = None) -> DataFrame:

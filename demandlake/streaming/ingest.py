@@ -20,13 +20,16 @@ from demandlake.operators.projection import file_name_of
 
 def extract_stream(spark: SparkSession, landing_dir: str, contract: TableContract,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """New extract files of ``landing_dir`` as a stream of declared text columns plus lineage."""
+    """New extract files of ``landing_dir`` as a stream of declared text columns plus lineage.
+
+    Several tasks share a large file, unless the table's values may hold line breaks.
+    """
     reader = (
         spark.readStream.schema(contract.schema)
         .option("header", "true")
         .option("enforceSchema", "false")
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", "true" if contract.line_breaks else "false")
         .option("mode", "PERMISSIVE")
     )
     if max_files_per_trigger:

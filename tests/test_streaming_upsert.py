@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from demandlake.contracts import VBAK, VBAP
+from demandlake.contracts import VBAK, VBAP, VBEP
 from demandlake.operators.projection import contract_projection
 from demandlake.operators.upsert import ITEM_COLUMNS, latest_versions, merge_item_versions
 from demandlake.session import scratch_folder
@@ -33,6 +33,24 @@ def test_incremental_ingest_survives_restart(spark, small_dir):
     assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0
 
 
+def test_many_tasks_land_one_large_file(spark):
+    root = scratch_folder(spark, "test-large-file")
+    landing, bronze, checkpoint = (os.path.join(root, d) for d in ("landing", "bronze", "checkpoint"))
+    lines = spark.range(3000).select(*[F.concat(F.lit(c), F.col("id")).alias(c) for c in VBEP.columns])
+    csv_export(lines, landing, single_file=True)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "64k")
+    try:
+        start_extract_ingest(spark, landing, bronze, checkpoint, VBEP).awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
+    landed = spark.read.parquet(bronze)
+    assert landed.select("_metadata.file_name").distinct().count() > 1  # each task writes a file
+    assert [r[0] for r in landed.select("_source_file").distinct().collect()] == [f for f in os.listdir(landing) if f.endswith(".csv")]
+    assert landed.count() == 3000 and lines.exceptAll(landed.select(*VBEP.columns)).isEmpty()
+
+
 def test_streaming_totals_equal_batch_totals(spark, small_dir):
     root = scratch_folder(spark, "test-totals")
     items = read_raw(spark, small_dir, "vbap").select(*ITEM_COLUMNS)
